@@ -51,13 +51,15 @@ def ngram_rows(stemmed: DataFrame, key: str = "doc_id", max_n: int = 3) -> DataF
     over to the following (key, term) aggregate without another shuffle.
     """
     w = Window.partitionBy(key).orderBy("pos")
-    nexts = [F.lead("stem", i).over(w) for i in range(1, max_n)]
+    names = [f"_next{i}" for i in range(1, max_n)]
+    ahead = stemmed.select(key, "stem", *[F.lead("stem", i).over(w).alias(c) for i, c in enumerate(names, 1)])
+    nexts = [F.col(c) for c in names]
     grams = [F.struct(F.col("stem").alias("term"), F.lit(1).alias("n"))]
     for n in range(2, max_n + 1):
         term = F.concat_ws(" ", F.col("stem"), *nexts[: n - 1])
         grams.append(F.when(nexts[n - 2].isNotNull(),
                             F.struct(term.alias("term"), F.lit(n).alias("n"))))
-    g = stemmed.select(key, F.explode(F.array(*grams)).alias("g")).filter(F.col("g").isNotNull())
+    g = ahead.select(key, F.explode(F.array(*grams)).alias("g")).filter(F.col("g").isNotNull())
     return g.select(key, "g.term", "g.n")
 
 

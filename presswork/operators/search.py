@@ -257,8 +257,8 @@ def snippet_expr(content, query, window: int = 80) -> F.Column:
     quoted = F.concat(F.lit("\\Q"), F.replace(word, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     rx = F.concat(F.lit("(?isu)^(.*?)("), quoted, F.lit(")"))
     found = F.regexp_like(body, rx) & (word != "")
-    before = F.regexp_extract(body, rx, 1)
-    spelled = F.regexp_extract(body, rx, 2)
+    before = F.call_function("regexp_extract", body, rx, F.lit(1))
+    spelled = F.call_function("regexp_extract", body, rx, F.lit(2))
     start = F.length(before)
     s0 = F.greatest(F.lit(0), start - window)
     e0 = F.least(F.length(body), start + F.length(spelled) + window)
