@@ -75,9 +75,8 @@ def idf_table(counts: DataFrame, n_docs) -> DataFrame:
     token-less documents included), joined rather than collected.
     """
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (df.crossJoin(F.broadcast(n_docs))
-            .select("term", "df",
-                    (F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf")))
+    n = n_docs.select(F.col("n").cast("double")).scalar()
+    return df.select("term", "df", (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
 
 
 def tfidf_weights(counts: DataFrame, idf: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -137,7 +137,7 @@ def boolean_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
     n_cand = cand.groupBy("query").agg(F.count(F.lit(1)).alias("c"))
     fill_q = (valid_q.filter(boolean.evaluate("program", F.array().cast("array<int>")))
               .join(n_cand, "query", "left")
-              .crossJoin(F.broadcast(idx.n_docs)))
+              .withColumn("n", idx.n_docs.select("n").scalar()))
     upper = F.least(F.col("n"), F.col("k") + F.coalesce("c", F.lit(0)))
     fill = (fill_q.filter(upper > 0)
             .select("query", F.explode(F.sequence(F.lit(0).cast("bigint"), (upper - 1).cast("bigint")))
@@ -227,17 +227,48 @@ def dot(a, b) -> F.Column:
 
 
 def semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: DataFrame,
-                    min_score: float = 0.1) -> DataFrame:
+                    min_score: float = 0.1, max_k: int | None = None) -> DataFrame:
     """(request_id, rank, doc_id, score): exact dot product against every document.
 
-    The request side is the smaller one; the planner broadcasts it when its
-    measured size allows and otherwise falls back to a partitioned product.
+    Requests and documents are cut into bounded blocks; each block pair is
+    multiplied in one task, keeping only each request's best ``max_k``
+    documents above ``min_score`` (scores rounded to 6 places first). No
+    request-document pair is ever emitted as a row.
     """
+    from presswork.operators.neighbours import block_pair_topk
     q = (reqs.select("request_id", "top_k")
-         .join(query_vectors.select("request_id", F.col("embedding").alias("qv")), "request_id"))
-    scored = (q.crossJoin(doc_vectors.select("doc_id", F.col("embedding").alias("dv")))
-              .select("request_id", "top_k", "doc_id", F.round(dot("qv", "dv"), 6).alias("score"))
-              .filter(F.col("score") > min_score))
+         .join(query_vectors.select("request_id", "embedding"), "request_id"))
+    if max_k is None:
+        max_k = int(reqs.agg(F.max("top_k")).first()[0] or 0)
+    if max_k <= 0:
+        return reqs.sparkSession.createDataFrame(
+            [], "request_id bigint, rank int, doc_id bigint, score double")
+    cands = block_pair_topk(q.select(F.col("request_id").alias("doc_id"), "embedding"),
+                            doc_vectors.select("doc_id", "embedding"), max_k,
+                            exclude_self=False, round_digits=6, min_score=min_score)
+    scored = (cands.select(F.col("doc_id").alias("request_id"), F.col("neighbour_id").alias("doc_id"),
+                           F.col("similarity").alias("score"))
+              .join(q.select("request_id", "top_k"), "request_id"))
+    return top_k(scored, "request_id", "top_k").select(
+        "request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: DataFrame,
+                           min_score: float = 0.1, max_k: int | None = None) -> DataFrame:
+    """Like :func:`semantic_search`, but each request meets only documents of its LSH buckets."""
+    from presswork.operators.neighbours import lsh_search
+    q = (reqs.select("request_id", "top_k")
+         .join(query_vectors.select("request_id", "embedding"), "request_id"))
+    if max_k is None:
+        max_k = int(reqs.agg(F.max("top_k")).first()[0] or 0)
+    if max_k <= 0:
+        return reqs.sparkSession.createDataFrame(
+            [], "request_id bigint, rank int, doc_id bigint, score double")
+    cands = lsh_search(q.select(F.col("request_id").alias("doc_id"), "embedding"),
+                       doc_vectors.select("doc_id", "embedding"), max_k, min_score=min_score)
+    scored = (cands.select(F.col("doc_id").alias("request_id"), F.col("neighbour_id").alias("doc_id"),
+                           F.col("similarity").alias("score"))
+              .join(q.select("request_id", "top_k"), "request_id"))
     return top_k(scored, "request_id", "top_k").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 

@@ -223,3 +223,53 @@ def retry_hotspots(spark: SparkSession, base: str) -> DataFrame:
                  F.sum(F.when(failed, gap).otherwise(0.0)).cast("double").alias("wasted_seconds"))
             .filter(F.col("attempts") > 1)
             .withColumn("succeeded", F.coalesce("succeeded", F.lit(False))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Fetch outcomes per crawl, page kind and outcome.
+CRAWL_HEALTH_SQL = r"""
+WITH p AS (
+  SELECT crawl_id, url, fetched_at,
+         CASE WHEN regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1) = '/news' THEN 'home'
+              WHEN url LIKE '%/t/%' THEN 'section'
+              WHEN url LIKE '%/a/%' THEN 'article' ELSE 'other' END AS kind,
+         CASE WHEN status = 200 THEN 'ok' WHEN status IS NOT NULL THEN 'http_error' ELSE 'no_response' END AS outcome
+  FROM site_pages)
+SELECT crawl_id, kind, outcome, count(*)::BIGINT AS attempts, count(DISTINCT url)::BIGINT AS urls,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM p GROUP BY crawl_id, kind, outcome
+"""
+
+# URLs fetched more than once per crawl, with seconds lost to failed attempts.
+RETRY_HOTSPOTS_SQL = r"""
+WITH p AS (
+  SELECT crawl_id, url, fetched_at, status,
+         lead(fetched_at) OVER (PARTITION BY crawl_id ORDER BY fetched_at, fetch_id) AS nxt
+  FROM site_pages)
+SELECT crawl_id, url, count(*)::BIGINT AS attempts,
+       sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END)::BIGINT AS failures,
+       coalesce(bool_or(status = 200), false) AS succeeded,
+       sum(CASE WHEN status IS NULL OR status <> 200
+                THEN coalesce((epoch_us(nxt) - epoch_us(fetched_at)) / 1e6, 0) ELSE 0 END)::DOUBLE AS wasted_seconds
+FROM p GROUP BY crawl_id, url HAVING count(*) > 1
+"""
+
+# Mean chunk rating per successful article fetch (latest scoring per chunk, lowest on a tie).
+DOCUMENT_SENTIMENT_SQL = r"""
+WITH r AS (
+  SELECT fetch_id, chunk_no, scored_at, TRY_CAST(split_part(label, ' ', 1) AS INTEGER) AS rating FROM chunk_ratings),
+latest AS (SELECT fetch_id, chunk_no, max(scored_at) AS m FROM r GROUP BY fetch_id, chunk_no),
+best AS (
+  SELECT r.fetch_id, r.chunk_no, min(r.rating) AS rating
+  FROM r JOIN latest l ON r.fetch_id = l.fetch_id AND r.chunk_no = l.chunk_no AND r.scored_at = l.m
+  GROUP BY r.fetch_id, r.chunk_no),
+per AS (SELECT fetch_id, count(rating) AS n, avg(rating) AS s FROM best GROUP BY fetch_id)
+SELECT p.fetch_id, coalesce(per.n, 0)::BIGINT AS n_chunks, coalesce(per.s, 0.0)::DOUBLE AS sentiment
+FROM site_pages p LEFT JOIN per ON p.fetch_id = per.fetch_id
+WHERE p.status = 200 AND p.url LIKE '%/a/%'
+"""
+
+# Publish flag per article fetch.
+SENTIMENT_GATE_SQL = ("SELECT fetch_id, sentiment, CASE WHEN sentiment > 1 THEN 1 ELSE 0 END AS passes_threshold "
+                      "FROM (" + DOCUMENT_SENTIMENT_SQL + ")")

@@ -64,20 +64,28 @@ def tfidf_weights(spark: SparkSession, base: str) -> DataFrame:
     return load_search_index(spark, base, False).weights
 
 
+def index_snapshots(snapshots: DataFrame, vectors: DataFrame | None, path: str) -> DataFrame:
+    """Build every index over the snapshots' latest accepted date and store it under ``path``.
+
+    Returns (index_name, rows) read back from the stored tables.
+    """
+    idx = ix.build_index(cp.build_corpus(snapshots), vectors, SEARCH_MODEL)
+    return ix.save_index(idx, path)
+
+
 def build_search_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Build every index over the latest accepted snapshot and store it.
 
-    A missing or unreadable vector table still stores the lexical indexes.
-    Returns (index_name, rows) read back from the stored tables.
+    A missing or unreadable vector table (a failed encoder run) still stores
+    the lexical indexes.
     """
     path = path or scratch_path(spark, "search-index")
     try:
         vectors = read_table(spark, base, "article_vectors")
-        vectors.schema  # resolve now so a missing table falls back
+        vectors.limit(1).count()
     except Exception:
         vectors = None
-    idx = ix.build_index(load_corpus(spark, base), vectors, SEARCH_MODEL)
-    return ix.save_index(idx, path)
+    return index_snapshots(read_table(spark, base, "article_snapshots"), vectors, path)
 
 
 def expand_wildcards(spark: SparkSession, base: str) -> DataFrame:
@@ -125,6 +133,28 @@ def semantic_search(spark: SparkSession, base: str) -> DataFrame:
     return se.semantic_search(reqs, read_table(spark, base, "query_vectors"), idx.vectors)
 
 
+def approx_semantic_search(spark: SparkSession, base: str) -> DataFrame:
+    """Semantic requests answered from LSH buckets: exact scores, bounded recall."""
+    idx = load_search_index(spark, base, True)
+    reqs = _requests(spark, base).filter(F.col("mode") == "semantic")
+    return se.approx_semantic_search(reqs, read_table(spark, base, "query_vectors"), idx.vectors)
+
+
+def embed_texts(spark: SparkSession, base: str, encoder=None) -> DataFrame:
+    """Unit vectors of every corpus document and every distinct search text, from the encoder hook.
+
+    (kind, id, text_hash, embedding): kind is 'document' (id = doc_id) or
+    'query' (id = request_id). Each distinct text is encoded once.
+    """
+    from presswork.functions.embed import embed, hashing_encoder
+    encoder = encoder or hashing_encoder()
+    docs = load_corpus(spark, base).select(F.lit("document").alias("kind"), F.col("doc_id").alias("id"),
+                                           F.col("content").alias("text"))
+    reqs = (_requests(spark, base)
+            .select(F.lit("query").alias("kind"), F.col("request_id").alias("id"), F.col("query").alias("text")))
+    return embed(docs.unionByName(reqs), encoder).select("kind", "id", "text_hash", "embedding")
+
+
 def routed_hits(reqs: DataFrame, idx: ix.SearchIndex, query_vectors: DataFrame) -> DataFrame:
     """(request_id, route, rank, doc_id, score) for every routed request."""
     routed = reqs.withColumn("route", se.route_of("mode"))
@@ -160,3 +190,51 @@ def search_snippets(spark: SparkSession, base: str) -> DataFrame:
     reqs = _requests(spark, base)
     hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
     return se.search_snippets(hits.join(reqs.select("request_id", "query"), "request_id"), idx.docs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The search corpus: newest date's accepted rows, repeated rows once, numbered by url then headline.
+CORPUS_SQL = r"""
+corpus AS (
+  SELECT *, (row_number() OVER (ORDER BY url ASC NULLS FIRST, headline ASC NULLS FIRST, category ASC NULLS FIRST,
+                                published_at ASC NULLS FIRST, full_text ASC NULLS FIRST,
+                                sentiment ASC NULLS FIRST) - 1)::BIGINT AS doc_id
+  FROM (SELECT DISTINCT snapshot_date, published_at, category, headline, full_text, url, sentiment, passes_threshold
+        FROM article_snapshots
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM article_snapshots) AND passes_threshold = 1)),
+content AS (
+  SELECT doc_id, url,
+         coalesce(strftime(published_at, '%Y-%m-%d %H:%M:%S'), '') || ' | ' || coalesce(category, '') || ' | '
+         || coalesce(headline, '') || chr(10) || chr(10) || coalesce(full_text, '') AS content
+  FROM corpus)"""
+
+# Searchable text of each corpus document.
+COMPOSE_CONTENT_SQL = "WITH " + CORPUS_SQL + " SELECT doc_id, url, content FROM content"
+
+_TOKENS_SQL = CORPUS_SQL + r""",
+tok AS (SELECT doc_id, regexp_extract_all(lower(content), '[\p{L}\p{N}_]+') AS toks FROM content),
+tokens AS (SELECT doc_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token FROM tok)"""
+
+# Lower-cased word tokens with positions.
+TOKENIZE_CORPUS_SQL = "WITH " + _TOKENS_SQL + " SELECT doc_id, pos, token FROM tokens"
+
+# Distinct tokens with document frequency and occurrences.
+BUILD_VOCABULARY_SQL = ("WITH " + _TOKENS_SQL + " SELECT token, count(DISTINCT doc_id)::BIGINT AS df, "
+                        "count(*)::BIGINT AS occurrences FROM tokens GROUP BY token")
+
+# Exact dot-product ranking of semantic requests against stored document vectors.
+SEMANTIC_SEARCH_SQL = "WITH " + CORPUS_SQL + r""",
+vec AS (SELECT url, max_by(embedding, struct_pack(made_at, vector_id)) AS emb
+        FROM article_vectors WHERE model = 'enc-search-v1' GROUP BY url),
+d AS (SELECT c.doc_id, v.emb FROM corpus c JOIN vec v ON c.url = v.url),
+r AS (SELECT DISTINCT ON (request_id) request_id, top_k FROM search_requests
+      WHERE endpoint = 'search' AND mode = 'semantic'),
+q AS (SELECT r.request_id, r.top_k, qv.embedding AS qe FROM r JOIN query_vectors qv ON r.request_id = qv.request_id),
+s AS (SELECT q.request_id, q.top_k, d.doc_id,
+             round(list_dot_product(CAST(q.qe AS DOUBLE[]), CAST(d.emb AS DOUBLE[])), 6) AS score
+      FROM q CROSS JOIN d),
+f AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, doc_id) AS rank
+      FROM s WHERE score > 0.1)
+SELECT request_id, rank::INTEGER AS rank, doc_id, score FROM f WHERE rank <= top_k
+"""

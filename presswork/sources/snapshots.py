@@ -59,9 +59,9 @@ def write_catalog(catalog: DataFrame, path: str) -> None:
     file), prefixed with '[' or ',' and closed by ']'. No row is gathered in
     memory.
     """
-    first = catalog.agg(F.min("topic").alias("_first"))
-    lines = (catalog.crossJoin(F.broadcast(first))
-             .select("topic", F.concat(F.when(F.col("topic") == F.col("_first"), "[").otherwise(","),
+    first = catalog.agg(F.min("topic")).scalar()
+    lines = (catalog
+             .select("topic", F.concat(F.when(F.col("topic") == first, "[").otherwise(","),
                                        F.to_json(F.struct("topic", "articles", "count"))).alias("value"),
                      F.lit(0).alias("_last")))
     spark = catalog.sparkSession
