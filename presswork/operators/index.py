@@ -145,6 +145,10 @@ def save_index(index: SearchIndex, path: str) -> DataFrame:
     skip row groups on reload.
     """
     spark = index.docs.sparkSession
+    # Several stored tables share the token pass; keep it for the duration of the writes.
+    shared = [t for t in (index.docs, index.tokens, index.stems, index.counts) if t is not None]
+    for t in shared:
+        t.persist()
     out = {
         "docs": index.docs,
         "postings": index.postings.repartitionByRange("term").sortWithinPartitions("term", "doc_id"),
@@ -157,6 +161,8 @@ def save_index(index: SearchIndex, path: str) -> DataFrame:
         out["vectors"] = index.vectors
     for name, df in out.items():
         df.write.mode("overwrite").parquet(f"{path}/{name}")
+    for t in shared:
+        t.unpersist()
     rows = []
     for name in ("postings", "vocabulary", "idf", "weights", "vectors", "docs"):
         if name in out:

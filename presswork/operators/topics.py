@@ -99,9 +99,14 @@ def number_components(members: DataFrame, min_size: int = MIN_TOPIC_SIZE) -> Dat
 def cluster_topics(knn: DataFrame, checkpoint_dir: str, k: int = NEIGHBOURS,
                    min_sim: float = MIN_CORE_SIMILARITY, min_size: int = MIN_TOPIC_SIZE) -> DataFrame:
     """(doc_id, topic_id) for every document of the graph; outliers are -1."""
+    spark = knn.sparkSession
     docs = knn.select("doc_id").distinct()
     core = core_documents(knn, k, min_sim)
-    comps = connected_components(core, core_links(knn, core), checkpoint_dir)
+    # The graph is read in every round: store the core links once.
+    core_links(knn, core).write.mode("overwrite").parquet(f"{checkpoint_dir}/links")
+    core.write.mode("overwrite").parquet(f"{checkpoint_dir}/core")
+    comps = connected_components(spark.read.parquet(f"{checkpoint_dir}/core"),
+                                 spark.read.parquet(f"{checkpoint_dir}/links"), checkpoint_dir)
     numbered = comps.join(number_components(comps, min_size), "component", "left")
     return (docs.join(numbered.select("doc_id", "topic_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("topic_id", F.lit(-1)).cast("int").alias("topic_id")))

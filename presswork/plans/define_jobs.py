@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from presswork.operators import rag
 from presswork.operators import search as se
-from presswork.plans.search_jobs import load_search_index
+from presswork.plans.search_jobs import search_index
 from presswork.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def classify_gibberish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contexts(spark: SparkSession, base: str, client_index=None) -> DataFrame:
-    idx = client_index or load_search_index(spark, base, False)
+    idx = client_index or search_index(spark, base)
     reqs = _define_requests(spark, base)
     hits = se.tfidf_search(reqs.select("request_id", F.col("term").alias("query"),
                                        F.lit(rag.CONTEXT_HITS).alias("top_k")), idx)

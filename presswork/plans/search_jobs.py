@@ -23,10 +23,17 @@ def load_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_search_index(spark: SparkSession, base: str, with_vectors: bool = True) -> ix.SearchIndex:
+    """The index tables built lazily from the base tables (one plan, nothing stored)."""
     vectors = read_table(spark, base, "article_vectors") if with_vectors else None
     return ix.build_index(load_corpus(spark, base), vectors, SEARCH_MODEL)
 
 
+def search_index(spark: SparkSession, base: str) -> ix.SearchIndex:
+    """The stored index of ``base``, built once per version of its snapshot and vector tables."""
+    from presswork.plans.index_store import stored_index
+    return stored_index(spark, base)
+
+
 def _requests(spark, base):
     return se.search_requests(read_table(spark, base, "search_requests"))
 
@@ -79,7 +86,9 @@ def build_search_index(spark: SparkSession, base: str, path: str | None = None)
     A missing or unreadable vector table (a failed encoder run) still stores
     the lexical indexes.
     """
-    path = path or scratch_path(spark, "search-index")
+    if path is None:
+        from presswork.plans.index_store import publish_index
+        return publish_index(spark, base)
     try:
         vectors = read_table(spark, base, "article_vectors")
         vectors.limit(1).count()
@@ -89,26 +98,26 @@ def build_search_index(spark: SparkSession, base: str, path: str | None = None)
 
 
 def expand_wildcards(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     return se.expand_wildcards(_requests(spark, base), idx.vocabulary).select(
         "request_id", F.col("word_pos").cast("int"), "pattern", "token")
 
 
 def match_terms(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     return se.match_terms(_requests(spark, base), idx.postings).select(
         "request_id", F.col("word_pos").cast("int"), "stem", "doc_id")
 
 
 def match_wildcards(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     exp = se.expand_wildcards(_requests(spark, base), idx.vocabulary)
     return se.match_wildcards(exp, idx.stems, idx.postings).select(
         "request_id", F.col("word_pos").cast("int"), "doc_id")
 
 
 def boolean_search(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     reqs = _requests(spark, base).filter(F.col("mode") == "boolean")
     return se.boolean_search(reqs, idx)
 
@@ -118,24 +127,24 @@ def _tfidf_requests(spark, base):
 
 
 def expand_query(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     return se.expand_query(_tfidf_requests(spark, base), idx.vocabulary)
 
 
 def tfidf_search(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, False)
+    idx = search_index(spark, base)
     return se.tfidf_search(_tfidf_requests(spark, base), idx)
 
 
 def semantic_search(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, True)
+    idx = search_index(spark, base)
     reqs = _requests(spark, base).filter(F.col("mode") == "semantic")
     return se.semantic_search(reqs, read_table(spark, base, "query_vectors"), idx.vectors)
 
 
 def approx_semantic_search(spark: SparkSession, base: str) -> DataFrame:
     """Semantic requests answered from LSH buckets: exact scores, bounded recall."""
-    idx = load_search_index(spark, base, True)
+    idx = search_index(spark, base)
     reqs = _requests(spark, base).filter(F.col("mode") == "semantic")
     return se.approx_semantic_search(reqs, read_table(spark, base, "query_vectors"), idx.vectors)
 
@@ -169,12 +178,11 @@ def routed_hits(reqs: DataFrame, idx: ix.SearchIndex, query_vectors: DataFrame)
 def routed_search(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The search service over the request log: stored index, routed hits, snippets.
 
-    The index is stored once and reloaded; hits are written per request under
-    ``path`` and returned from there.
+    The index is loaded from storage (built only when its inputs changed);
+    hits are written per request under ``path`` and returned from there.
     """
     path = path or scratch_path(spark, "routed-search")
-    build_search_index(spark, base, f"{path}/index").count()
-    idx = ix.load_index(spark, f"{path}/index")
+    idx = search_index(spark, base)
     reqs = _requests(spark, base)
     hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
     out = (hits.join(reqs.select("request_id", "query"), "request_id")
@@ -186,7 +194,7 @@ def routed_search(spark: SparkSession, base: str, path: str | None = None) -> Da
 
 
 def search_snippets(spark: SparkSession, base: str) -> DataFrame:
-    idx = load_search_index(spark, base, True)
+    idx = search_index(spark, base)
     reqs = _requests(spark, base)
     hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
     return se.search_snippets(hits.join(reqs.select("request_id", "query"), "request_id"), idx.docs)

@@ -49,7 +49,8 @@ def project_2d(spark: SparkSession, base: str) -> DataFrame:
 def cluster_topics(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Density topics on the exact neighbour graph; outliers are -1."""
     path = path or scratch_path(spark, "components")
-    return tp.cluster_topics(knn_graph(spark, base), path)
+    knn_graph(spark, base).write.mode("overwrite").parquet(f"{path}/knn")
+    return tp.cluster_topics(spark.read.parquet(f"{path}/knn"), f"{path}/rounds")
 
 
 def topics_of(snapshots: DataFrame, vectors: DataFrame, stop_words: DataFrame, templates: DataFrame,
