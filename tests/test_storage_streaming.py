@@ -86,3 +86,33 @@ def test_request_stream_late_rows_and_restart(spark, scratch):
 
 def test_stream_schema_is_declared():
     assert SCHEMAS["search_requests"]["requested_at"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_crawl_stream_matches_batch_ingest_and_restarts(spark, data_dir, scratch):
+    import pyarrow.compute as pc
+    from presswork.plans.crawl_jobs import articles_of
+    from presswork.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.1")
+    table = pq.read_table(os.path.join(base, "site_pages.parquet"))
+    src = f"{scratch}/site_pages.parquet"
+    os.makedirs(src)
+    crawls = sorted(set(table.column("crawl_id").to_pylist()))
+    # One file per crawl, written in log order, so each micro-batch is one crawl run.
+    for i, c in enumerate(crawls):
+        part = table.filter(pc.equal(table.column("crawl_id"), c)).sort_by("fetch_id")
+        pq.write_table(part, os.path.join(src, f"part-{i:03d}.parquet"))
+    ratings = read_table(spark, base, "chunk_ratings")
+    out, ck = f"{scratch}/log", f"{scratch}/ck"
+    ingest.refresh_corpus_stream(ingest.stream_table(spark, scratch, "site_pages", max_files=1), ratings, out, ck)
+    first = sorted(tuple(r) for r in ingest.article_log(spark, out).collect())
+    ingest.refresh_corpus_stream(ingest.stream_table(spark, scratch, "site_pages", max_files=1), ratings, out, ck)
+    again = sorted(tuple(r) for r in ingest.article_log(spark, out).collect())
+    assert first == again
+
+    batch = articles_of(read_table(spark, base, "site_pages"), ratings)
+    best = (batch.groupBy("url").agg(F.min(F.struct("crawl_id", *[c for c in ingest.ARTICLE_LOG_COLUMNS
+                                                                   if c not in ("url", "crawl_id")])).alias("a"))
+            .select("url", *[F.col(f"a.{c}").alias(c) for c in ingest.ARTICLE_LOG_COLUMNS if c != "url"]))
+    want = sorted(tuple(r) for r in best.collect())
+    assert len(crawls) > 1 and first == want
