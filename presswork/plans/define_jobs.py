@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from presswork.operators import rag
 from presswork.operators import search as se
 from presswork.plans.search_jobs import search_index
+from presswork.session import materialize
 from presswork.sources.tables import read_table
 
 
 def _define_requests(spark, base):
-    return rag.define_requests(read_table(spark, base, "search_requests"))
+    """Define requests with their terms, stored once for the job's branches."""
+    reqs = rag.define_requests(read_table(spark, base, "search_requests"))
+    return materialize(reqs.select("request_id", "query", "mode", "top_k", "term"))
 
 
 def read_context_lines(spark: SparkSession, base: str) -> DataFrame:

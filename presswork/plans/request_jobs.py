@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import requests as rq
+from presswork.session import materialize
 from presswork.sources.tables import read_table
 
 
@@ -18,8 +19,12 @@ def _searches(spark, base):
 
 
 def session_activity(spark: SparkSession, base: str) -> DataFrame:
-    """Visits per browser session, split at 30 minutes of inactivity."""
-    return rq.session_visits(_requests(spark, base)).select(
+    """Visits per browser session, split at 30 minutes of inactivity.
+
+    The de-duplicated log is stored once: the ordered scans read it twice.
+    """
+    reqs = materialize(_requests(spark, base).select("request_id", "session_id", "requested_at", "endpoint"))
+    return rq.session_visits(reqs).select(
         "session_id", "visit_start", "visit_end", "requests", "searches", "defines")
 
 

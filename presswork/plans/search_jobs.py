@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presswork.operators import corpus as cp
 from presswork.operators import index as ix
 from presswork.operators import search as se
-from presswork.session import scratch_path
+from presswork.session import materialize, scratch_path
 from presswork.sources.tables import read_table
 
 SEARCH_MODEL = "enc-search-v1"
@@ -35,7 +35,9 @@ def search_index(spark: SparkSession, base: str) -> ix.SearchIndex:
 
 
 def _requests(spark, base):
-    return se.search_requests(read_table(spark, base, "search_requests"))
+    """Search requests, a repeated request_id once, stored once for the job's many branches."""
+    reqs = se.search_requests(read_table(spark, base, "search_requests"))
+    return materialize(reqs.select("request_id", "session_id", "requested_at", "query", "mode", "top_k"))
 
 
 def compose_content(spark: SparkSession, base: str) -> DataFrame:

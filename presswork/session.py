@@ -49,3 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's outputs."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one derived table (a de-duplicated log) feeds many branches of
+    a job: every branch then scans the stored rows instead of repeating the
+    shuffle that made them, and the lineage is cut there.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
