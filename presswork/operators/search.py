@@ -157,6 +157,31 @@ def boolean_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
     return valid_hits.unionByName(invalid)
 
 
+# ---------------------------------------------------------------- Boolean predicates as Columns
+
+def document_stems(postings: DataFrame) -> DataFrame:
+    """(doc_id, stems): each document's distinct stems, for Column predicates."""
+    return postings.groupBy("doc_id").agg(F.collect_set("term").alias("stems"))
+
+
+def has_term(word: str, stems_col: str = "stems") -> F.Column:
+    """True for documents holding the stem of ``word`` (lower-cased, not tokenised)."""
+    from presswork.functions.stemmer import stem
+    return F.array_contains(F.col(stems_col), stem(word.lower()))
+
+
+def filter_documents(docs: DataFrame, postings: DataFrame, predicate: F.Column) -> DataFrame:
+    """Documents satisfying a Column predicate built from :func:`has_term` with ``&``, ``|`` and ``~``.
+
+    Every corpus document is tested, including ones without any stem, so a
+    negated term matches them too.
+    """
+    stems = document_stems(postings)
+    return (docs.select("doc_id").join(stems, "doc_id", "left")
+            .withColumn("stems", F.coalesce("stems", F.array().cast("array<string>")))
+            .filter(predicate).select("doc_id"))
+
+
 # ---------------------------------------------------------------- TF-IDF
 
 def expand_query_texts(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:

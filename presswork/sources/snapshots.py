@@ -87,3 +87,48 @@ def read_context_files(spark: SparkSession, path: str) -> DataFrame:
     """Read uploaded text files as (file_name, body), one row per file."""
     return (spark.read.text(path, wholetext=True)
             .select(F.input_file_name().alias("file_name"), F.col("value").alias("body")))
+
+
+# ---------------------------------------------------------------- CSV exchange format
+
+# Column names of the CSV article files, in file order.
+CSV_COLUMNS = ["Time", "Category", "Headline", "Full_Text", "URL", "Sentiment", "Passes_threshold"]
+CSV_SCHEMA = T.StructType([
+    T.StructField("Time", T.StringType()),
+    T.StructField("Category", T.StringType()),
+    T.StructField("Headline", T.StringType()),
+    T.StructField("Full_Text", T.StringType()),
+    T.StructField("URL", T.StringType()),
+    T.StructField("Sentiment", T.StringType()),
+    T.StructField("Passes_threshold", T.StringType()),
+])
+
+
+def read_articles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed UTF-8 article CSV files (BOM, quoted fields, embedded newlines) into article columns.
+
+    Values are read as text and cast with ``try_cast``, so a malformed value
+    becomes null instead of failing the job; a leading byte-order mark on
+    the first header is ignored.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("encoding", "UTF-8").schema(CSV_SCHEMA).csv(path))
+    return raw.select(
+        F.col("Time").try_cast("timestamp_ntz").alias("published_at"),
+        F.col("Category").alias("category"),
+        F.col("Headline").alias("headline"),
+        F.col("Full_Text").alias("full_text"),
+        F.col("URL").alias("url"),
+        F.col("Sentiment").try_cast("double").alias("sentiment"),
+        F.col("Passes_threshold").try_cast("int").alias("passes_threshold"))
+
+
+def write_articles_csv(articles: DataFrame, path: str) -> None:
+    """Export articles as headed, quoted UTF-8 CSV with times as ``yyyy-MM-dd HH:mm:ss``."""
+    (articles.select(
+        F.date_format("published_at", "yyyy-MM-dd HH:mm:ss").alias("Time"),
+        F.col("category").alias("Category"), F.col("headline").alias("Headline"),
+        F.col("full_text").alias("Full_Text"), F.col("url").alias("URL"),
+        F.col("sentiment").alias("Sentiment"), F.col("passes_threshold").alias("Passes_threshold"))
+     .write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
+     .csv(path))
