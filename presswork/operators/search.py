@@ -212,31 +212,68 @@ def expand_query(reqs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return reqs.select("request_id", "query").join(expand_query_texts(reqs, vocabulary), "query")
 
 
-def query_weights(texts: DataFrame, idx: ix.SearchIndex, key: str = "expanded") -> DataFrame:
-    """(key, term, qw): each text weighted like a document with the corpus idf.
+def expanded_tokens(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(query, word_pos, sub, token): each distinct query's tokens after wildcard expansion, as rows.
 
+    Plain words give their own tokens; a wildcard word gives its matching
+    vocabulary tokens in ascending order (``sub`` 0, ordered by token); a
+    query with nothing left is used as typed. Expansions stay rows, so a
+    pattern matching most of the vocabulary is never gathered into one value.
+    """
+    qs = queries.select("query").distinct()
+    words = request_words(qs, "query")
+    plain_words = words.filter(~F.col("word").contains("*"))
+    plain = plain_words.select("query", "word_pos", F.posexplode(text.tokens("word")).alias("sub", "token"))
+    wild = words.filter(F.col("word").contains("*")).withColumn("pattern", F.lower("word"))
+    matched = (wild.join(expand_patterns(wild, vocabulary), "pattern")
+               .select("query", "word_pos", F.lit(0).alias("sub"), "token"))
+    kept = plain_words.select("query").unionByName(matched.select("query")).distinct()
+    raw = (qs.join(kept, "query", "left_anti")
+           .select("query", F.lit(0).alias("word_pos"), F.posexplode(text.tokens("query")).alias("sub", "token")))
+    return (plain.unionByName(matched).unionByName(raw)
+            .select("query", F.col("word_pos").cast("int"), F.col("sub").cast("int"), "token"))
+
+
+def query_weights(queries: DataFrame, idx: ix.SearchIndex) -> DataFrame:
+    """(query, term, qw): each query's expanded text weighted like a document with the corpus idf.
+
+    Consecutive stems come from balanced ordered scans over the token rows;
     n-grams unknown to the corpus are dropped before normalising.
     """
-    toks = texts.select(key, F.posexplode(text.tokens(key)).alias("pos", "token"))
+    from presswork.functions.sequence import next_values
+    toks = expanded_tokens(queries, idx.vocabulary)
     stems = toks.select("token").distinct().withColumn("stem", stem_col("token"))
-    stemmed = toks.join(stems, "token").select(F.col(key).alias("doc_id"), "pos", "stem")
-    counts = ix.ngram_counts(stemmed).join(idx.idf.select("term"), "term", "left_semi")
-    return ix.tfidf_weights(counts, idx.idf).select(
-        F.col("doc_id").alias(key), "term", F.col("weight").alias("qw"))
+    stemmed = toks.join(stems, "token")
+    order = ["word_pos", "sub", "token"]
+    ahead = next_values(stemmed, ["query"], order, ["stem"], "n1_")
+    ahead = next_values(ahead, ["query"], order, ["n1_stem"], "n2_")
+    grams = F.array(
+        F.struct(F.col("stem").alias("term")),
+        F.when(F.col("n1_stem").isNotNull(), F.struct(F.concat_ws(" ", "stem", "n1_stem").alias("term"))),
+        F.when(F.col("n2_n1_stem").isNotNull(),
+               F.struct(F.concat_ws(" ", "stem", "n1_stem", "n2_n1_stem").alias("term"))))
+    counts = (ahead.select("query", F.explode(grams).alias("g")).filter(F.col("g").isNotNull())
+              .groupBy("query", F.col("g.term").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+              .join(idx.idf.select("term"), "term", "left_semi"))
+    return ix.tfidf_weights(counts, idx.idf, key="query").select("query", "term", F.col("weight").alias("qw"))
 
 
 def tfidf_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
-    """(request_id, rank, doc_id, score): cosine of TF-IDF vectors, top_k per request."""
-    expanded = expand_query(reqs, idx.vocabulary).join(reqs.select("request_id", "top_k"), "request_id")
-    texts = expanded.groupBy("expanded").agg(F.max("top_k").alias("k"))
+    """(request_id, rank, doc_id, score): cosine of TF-IDF vectors, top_k per request.
+
+    Scoring runs once per distinct query text (a trending query is scored
+    once), as a join of query and document weights on the term with a
+    partial sum per (query, document).
+    """
+    texts = reqs.groupBy("query").agg(F.max("top_k").alias("k"))
     qw = query_weights(texts, idx)
     scores = (qw.join(idx.weights, "term")
-              .groupBy("expanded", "doc_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
+              .groupBy("query", "doc_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
               .withColumn("score", F.round("score", 6))
               .filter(F.col("score") > 0))
-    best = top_k(scores.join(texts, "expanded"), "expanded").select(
-        "expanded", F.col("rank").alias("qrank"), "doc_id", "score")
-    return (expanded.join(best, "expanded")
+    best = top_k(scores.join(texts, "query"), "query").select(
+        "query", F.col("rank").alias("qrank"), "doc_id", "score")
+    return (reqs.select("request_id", "query", "top_k").join(best, "query")
             .filter(F.col("qrank") <= F.col("top_k"))
             .select("request_id", F.col("qrank").cast("int").alias("rank"), "doc_id", "score"))
 
