@@ -57,3 +57,28 @@ def test_catalog_and_entries(spark):
     assert entries[("Tax: money gone", 1)] == ("Tax", "money gone", "Untitled")
     assert entries[("Tax: money gone", 2)] == ("Tax", "money gone", "Untitled")
     assert entries[("Plain", 0)] == ("Plain", "", "E")
+
+
+def test_clusters_do_not_depend_on_partitioning(spark, scratch):
+    rng = np.random.default_rng(5)
+    dim = 16
+    centres = rng.standard_normal((3, dim)) * 3
+    # A chain-shaped cluster needs several propagation rounds.
+    chain = [centres[0] + 0.6 * i * centres[1] / 10 + 0.05 * rng.standard_normal(dim) for i in range(12)]
+    pts = chain + [centres[2] + 0.2 * rng.standard_normal(dim) for _ in range(8)]
+    m = np.array(pts)
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    df = spark.createDataFrame([(int(i), [float(x) for x in m[i]]) for i in range(len(m))],
+                               "doc_id long, embedding array<float>")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            knn = nb.exact_knn(df, 4, block_rows=5)
+            results.append(sorted((r.doc_id, r.topic_id)
+                                  for r in tp.cluster_topics(knn, f"{scratch}/cc{parts}").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
+    assert len({t for _, t in results[0] if t >= 0}) >= 1
