@@ -337,33 +337,65 @@ def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vector
 
 # ---------------------------------------------------------------- snippets
 
-def snippet_expr(content, query, window: int = 80) -> F.Column:
-    """Keyword-in-context snippet with the matched spelling wrapped in <b></b>."""
-    content = F.col(content) if isinstance(content, str) else content
-    query = F.coalesce(F.col(query) if isinstance(query, str) else query, F.lit(""))
+def _snippet_parts(content: F.Column, query: F.Column) -> dict:
     has_blank = F.instr(content, "\n\n") > 0
     header = F.when(has_blank, F.substring_index(content, "\n\n", 1)).otherwise(content)
     body = F.when(has_blank, F.substring(content, F.instr(content, "\n\n") + 2, F.lit(1 << 30))
                   ).otherwise(content)
     words = F.filter(text.split_words(query), lambda w: ~text.is_operator(w))
     word = F.coalesce(F.get(words, 0), query)
+    return {"header": header, "body": body, "word": word}
+
+
+def _match_upto(body: F.Column, word: F.Column) -> F.Column:
+    """Body text up to and including the first case-insensitive match of the word; '' without one."""
     quoted = F.concat(F.lit("\\Q"), F.replace(word, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
-    rx = F.concat(F.lit("(?isu)^(.*?)("), quoted, F.lit(")"))
-    found = F.regexp_like(body, rx) & (word != "")
-    before = F.call_function("regexp_extract", body, rx, F.lit(1))
-    spelled = F.call_function("regexp_extract", body, rx, F.lit(2))
-    start = F.length(before)
+    return F.call_function("regexp_extract", body, F.concat(F.lit("(?isu)^.*?"), quoted), F.lit(0))
+
+
+def _assemble(header, body, word, upto, window: int) -> F.Column:
+    # A literal matched case-insensitively has the word's length: the spelling is the tail of ``upto``.
+    found = (word != "") & (upto != "")
+    start = F.length(upto) - F.length(word)
+    spelled = F.substring(upto, start + 1, F.length(word))
     s0 = F.greatest(F.lit(0), start - window)
-    e0 = F.least(F.length(body), start + F.length(spelled) + window)
+    e0 = F.least(F.length(body), start + F.length(word) + window)
     piece = F.substring(body, s0 + 1, e0 - s0)
-    lit = F.concat(F.lit("<b>"), spelled, F.lit("</b>"))
-    hl = F.concat(F.when(s0 > 0, "...").otherwise(""), F.replace(piece, spelled, lit),
+    hl = F.concat(F.when(s0 > 0, "...").otherwise(""),
+                  F.replace(piece, spelled, F.concat(F.lit("<b>"), spelled, F.lit("</b>"))),
                   F.when(e0 < F.length(body), "...").otherwise(""))
     fallback = F.concat(F.substring(body, 1, 2 * window), F.lit("..."))
     return F.concat(F.lit("["), header, F.lit("]\n\n"), F.when(found, hl).otherwise(fallback))
 
 
+def snippet_expr(content, query, window: int = 80) -> F.Column:
+    """Keyword-in-context snippet with the matched spelling wrapped in <b></b> (one expression).
+
+    :func:`with_snippet` gives the same text and evaluates the match once per row.
+    """
+    content = F.col(content) if isinstance(content, str) else content
+    query = F.coalesce(F.col(query) if isinstance(query, str) else query, F.lit(""))
+    p = _snippet_parts(content, query)
+    return _assemble(p["header"], p["body"], p["word"], _match_upto(p["body"], p["word"]), window)
+
+
+def with_snippet(df: DataFrame, content: str = "content", query: str = "query", name: str = "snippet",
+                 window: int = 80) -> DataFrame:
+    """Add the snippet column, computing header, body, word and the regex match in separate steps.
+
+    Staging keeps the regex evaluation to one per row: inside a single
+    conditional expression Spark would repeat it in each branch.
+    """
+    p = _snippet_parts(F.col(content), F.coalesce(F.col(query), F.lit("")))
+    staged = (df.withColumn("_s_header", p["header"]).withColumn("_s_body", p["body"])
+              .withColumn("_s_word", p["word"]))
+    staged = staged.withColumn("_s_upto", _match_upto(F.col("_s_body"), F.col("_s_word")))
+    return (staged.withColumn(name, _assemble(F.col("_s_header"), F.col("_s_body"), F.col("_s_word"),
+                                              F.col("_s_upto"), window))
+            .drop("_s_header", "_s_body", "_s_word", "_s_upto"))
+
+
 def search_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """(request_id, rank, snippet) for hits (request_id, rank, doc_id, query)."""
-    return (hits.join(docs.select("doc_id", "content"), "doc_id")
-            .select("request_id", "rank", snippet_expr("content", "query").alias("snippet")))
+    joined = hits.join(docs.select("doc_id", "content"), "doc_id")
+    return with_snippet(joined).select("request_id", "rank", "snippet")

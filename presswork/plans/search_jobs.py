@@ -187,10 +187,9 @@ def routed_search(spark: SparkSession, base: str, path: str | None = None) -> Da
     idx = search_index(spark, base)
     reqs = _requests(spark, base)
     hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
-    out = (hits.join(reqs.select("request_id", "query"), "request_id")
-           .join(idx.docs.select("doc_id", "url", "content"), "doc_id")
-           .select("request_id", "route", "rank", "doc_id", "url", "score",
-                   se.snippet_expr("content", "query").alias("snippet")))
+    joined = (hits.join(reqs.select("request_id", "query"), "request_id")
+              .join(idx.docs.select("doc_id", "url", "content"), "doc_id"))
+    out = se.with_snippet(joined).select("request_id", "route", "rank", "doc_id", "url", "score", "snippet")
     out.write.mode("overwrite").parquet(f"{path}/hits")
     return spark.read.parquet(f"{path}/hits")
 

@@ -53,7 +53,9 @@ def test_snippets_follow_the_rules(spark, cases):
     rows = [(f"{h}\n\n{b}" if i % 2 else h + b, q) for i, (h, b, q) in enumerate(cases)]
     df = spark.createDataFrame(rows, "content string, query string")
     got = [r.s for r in df.select(se.snippet_expr("content", "query").alias("s")).collect()]
-    assert got == [snippet_rule(c, q) for c, q in rows]
+    staged = [r.snippet for r in se.with_snippet(df).collect()]
+    want = [snippet_rule(c, q) for c, q in rows]
+    assert got == want and staged == want
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
