@@ -14,14 +14,17 @@ def with_dense_index(df: DataFrame, order: list, name: str = "doc_id",
     gives the same ids. Rows are range-partitioned and sorted; each row's id
     is its partition's offset plus its place inside the partition. Only the
     per-partition counts (one row per partition, a proven bound) are brought
-    together, so no task ever holds the whole input.
+    together, so no task ever holds the whole input. The numbered ranges are
+    checkpointed once so both uses read identical rows.
     """
+    from presswork.session import materialize
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = (df.repartitionByRange(n, *order)
-         .sortWithinPartitions(*order)
-         .withColumn("_part", F.spark_partition_id())
-         .withColumn("_mono", F.monotonically_increasing_id()))
+    # Stored once: the counts and the numbering must see the same ranges and row ids.
+    s = materialize(df.repartitionByRange(n, *order)
+                    .sortWithinPartitions(*order)
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_mono", F.monotonically_increasing_id()))
     counts = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",

@@ -3,9 +3,10 @@
 A window partitioned by a key sends all of that key's rows to one task. For
 "previous row", "next row" and "running total" over a long ordered sequence
 (one crawl run, one busy browser session) these helpers instead
-range-partition on the whole ordering, compute the answer inside each range,
-and repair the range edges from a summary with one row per range. That
-summary is bounded by the number of partitions, so it is broadcast safely.
+range-partition on the whole ordering (stored once, so every branch sees the
+same ranges), compute the answer inside each range, and repair the range
+edges from a summary with one row per range. That summary is bounded by the
+number of partitions, so it is broadcast safely.
 """
 
 from __future__ import annotations
@@ -21,7 +22,14 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order: list, n: int | None) -> DataFrame:
-    return df.repartitionByRange(_partitions(df, n), *order).withColumn(_PID, F.spark_partition_id())
+    """Range-partitioned rows tagged with their range number, stored once.
+
+    The in-range scan and the per-range summary must see the same ranges;
+    re-running the range partitioning in each branch could sample different
+    bounds, so the tagged rows are checkpointed to the shared folder first.
+    """
+    from presswork.session import materialize
+    return materialize(df.repartitionByRange(_partitions(df, n), *order).withColumn(_PID, F.spark_partition_id()))
 
 
 def _same_keys(struct_col: str, keys: list) -> F.Column:
