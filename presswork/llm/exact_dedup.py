@@ -59,7 +59,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     digests = stored(texts(docs).select("doc_id", F.unhex(F.sha2(ascii_lower("text"), 256)).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     index.add(groups)
-    standing = groups.select("digest", "group_size").join(index.rows(), "digest")
+    # Stored, so that the join below shuffles both sides and can split a text with very many copies.
+    standing = stored(groups.select("digest", "group_size").join(index.rows(), "digest"), "standing")
     return (digests.join(standing, "digest")
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

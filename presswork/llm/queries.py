@@ -70,7 +70,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store and read them back."""
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer_file(), end_id=2)
-    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", token_store.crc32("ids").alias("ids_crc32"))
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

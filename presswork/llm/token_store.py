@@ -15,7 +15,6 @@ decompression of its neighbours.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,9 +129,3 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
 
     ranges = spark.read.parquet(f"{path}/ranges")
     return blocks.join(ranges, "range_no").mapInPandas(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
-
-
-@F.pandas_udf("bigint")
-def crc32(data: pd.Series) -> pd.Series:
-    """Unsigned crc32 of binary values."""
-    return data.map(zlib.crc32).astype("int64")
