@@ -68,8 +68,9 @@ def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least:
 
     ``containment`` is the share of the item's distinct shingles that the document
     holds, ``least`` or more. Words are compared in lower case without
-    punctuation; an item with fewer words than a shingle is one shingle. Null
-    and empty texts, of items or documents, match nothing. Repeated rows
+    punctuation. A text with fewer words than a shingle is one shingle, so such an
+    item is found only in documents that consist of it. Null and empty texts,
+    of items or documents, match nothing. Repeated rows
     give repeated matches; rows without an id give none.
     """
     items = items.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("bigint"), "text")
@@ -90,13 +91,10 @@ def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least:
                     found = words(text)
                     distinct = np.unique(shingle_hashes(word_hashes(found), shingle_words))
                     places = known.candidates(distinct) if len(distinct) else ()
-                    own_shingles = {}
+                    own_shingles = shingle_set(found, shingle_words) if places else set()
                     for place in sorted(places):
                         wanted = known.shingles[place]
-                        k = len(next(iter(wanted)))  # short items are one shorter shingle
-                        if k not in own_shingles:
-                            own_shingles[k] = shingle_set(found, k)
-                        share = len(wanted & own_shingles[k]) / len(wanted)
+                        share = len(wanted & own_shingles) / len(wanted)
                         if share >= known.least:
                             out.append((doc_id, known.ids[place], share))
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "containment"])
