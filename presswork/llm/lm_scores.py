@@ -93,9 +93,14 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     rows = texts(docs)
     chosen = target_ids.filter("doc_id is not null").select("doc_id").distinct().withColumn("in_target", F.lit(True))
     marked = rows.join(chosen, "doc_id", "left").select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    found = count_tokens(marked).toPandas()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"counters": [b["counter"].to_numpy("<i4").tobytes()], "counts": [b[["target", "background"]].to_numpy("<f4").tobytes()]})
+
     counts = np.zeros((2, WORDS + PAIRS), dtype=np.float32)
-    counts[:, found["counter"].to_numpy(dtype=np.int64)] = found[["target", "background"]].to_numpy().T
+    for counters, found in count_tokens(marked).mapInPandas(pack, "counters binary, counts binary").toLocalIterator():
+        counts[:, np.frombuffer(counters, "<i4")] = np.frombuffer(found, "<f4").reshape(-1, 2).T
     models = rows.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
