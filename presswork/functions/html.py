@@ -58,11 +58,14 @@ class _PageReader(HTMLParser):
         self._container_depth = 0
         self._container_done = False
         self._p: list[str] | None = None
+        self._open: list[str] = []  # elements open inside the container
+        self._p_place = 0
 
     def _close_p(self):
         if self._p is not None:
             self.paragraphs.append("".join(self._p))
             self._p = None
+            del self._open[self._p_place:]
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
@@ -89,6 +92,9 @@ class _PageReader(HTMLParser):
             if tag == "p":
                 self._close_p()
                 self._p = []
+                self._p_place = len(self._open)
+            if tag not in _VOID:
+                self._open.append(tag)
         elif not self._container_done and self._is_container(tag, a):
             self.has_container = True
             self._container_tag = tag
@@ -121,13 +127,23 @@ class _PageReader(HTMLParser):
         if self._container_tag is not None:
             if tag == "p":
                 self._close_p()
-            elif tag == self._container_tag:
+            elif tag in self._open:
+                place = len(self._open) - 1 - self._open[::-1].index(tag)
+                if place < self._p_place:  # an element around the paragraph ends, and the paragraph with it
+                    self._close_p()
+                del self._open[place:]
+            if tag == self._container_tag:
                 self._container_depth -= 1
                 if self._container_depth == 0:
                     self._close_p()
                     self._container_tag = None
                     self._container_done = True
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>``, whatever it holds, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         if self._skip:
             return
@@ -158,11 +174,8 @@ def read_page(html: str | None, section_class: str = ARTICLE_SECTION_CLASS) -> d
     if html is None:
         return None
     r = _PageReader(section_class)
-    try:
-        r.feed(html)
-        r.close()
-    except Exception:
-        pass
+    r.feed(html)
+    r.close()
     return r.result()
 
 

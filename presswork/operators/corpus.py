@@ -39,7 +39,7 @@ def assign_doc_ids(corpus: DataFrame) -> DataFrame:
 
 def content_expr() -> F.Column:
     """``time | category | headline``, a blank line, then the body; nulls become ''."""
-    time = F.coalesce(F.date_format("published_at", "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+    time = F.coalesce(F.substring(F.col("published_at").cast("string"), 1, 19), F.lit(""))
     return F.concat(time, F.lit(" | "), F.coalesce("category", F.lit("")), F.lit(" | "),
                     F.coalesce("headline", F.lit("")), F.lit("\n\n"),
                     F.coalesce("full_text", F.lit("")))

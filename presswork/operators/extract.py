@@ -60,7 +60,7 @@ def canonical_url(href, base_origin, strip_fragment) -> F.Column:
 def page_kind(url) -> F.Column:
     """home, section, article or other, from the URL."""
     u = F.col(url) if isinstance(url, str) else url
-    return (F.when(F.parse_url(u, F.lit("PATH")) == HOME_PATH, "home")
+    return (F.when(F.try_parse_url(u, F.lit("PATH")) == HOME_PATH, "home")
             .when(u.contains(SECTION_MARK), "section")
             .when(u.contains(ARTICLE_MARK), "article")
             .otherwise("other"))
@@ -68,7 +68,7 @@ def page_kind(url) -> F.Column:
 
 def is_home(url) -> F.Column:
     u = F.col(url) if isinstance(url, str) else url
-    return F.coalesce(F.parse_url(u, F.lit("PATH")) == HOME_PATH, F.lit(False))
+    return F.coalesce(F.try_parse_url(u, F.lit("PATH")) == HOME_PATH, F.lit(False))
 
 
 def is_section(url) -> F.Column:

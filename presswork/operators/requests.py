@@ -18,6 +18,12 @@ from presswork.functions.sequence import prev_values, running_totals
 VISIT_GAP_SECONDS = 30 * 60
 
 
+def hour_of(time) -> F.Column:
+    """Start of the hour of a wall-clock time, whatever the session's time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    return t - F.make_dt_interval(mins=F.minute(t), secs=F.extract(F.lit("SECOND"), t))
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """The log with a repeated request_id once (repeats are exact copies)."""
     return requests.dropDuplicates(["request_id"])
@@ -61,7 +67,7 @@ def trending_queries(searches: DataFrame, window_hours: int = 6, slide_hours: in
     expansion is per distinct (hour, query), never per request.
     """
     hourly = (searches.filter(F.col("nquery") != "")
-              .groupBy(F.date_trunc("hour", F.col("requested_at")).alias("hour"),
+              .groupBy(hour_of("requested_at").alias("hour"),
                        F.col("nquery").alias("query"))
               .agg(F.count(F.lit(1)).alias("n")))
     k = window_hours // slide_hours

@@ -35,18 +35,24 @@ def request_words(reqs: DataFrame, key: str = "request_id") -> DataFrame:
     return reqs.select(key, F.posexplode(text.split_words("query")).alias("word_pos", "word"))
 
 
-def top_k(scored: DataFrame, key, k_col: str = "k", score: str = "score",
+def largest_k(reqs: DataFrame) -> int:
+    """The largest number of hits that any request asks for."""
+    return int(reqs.agg(F.max("top_k")).first()[0] or 0)
+
+
+def top_k(scored: DataFrame, key, most: int, k_col: str = "k", score: str = "score",
           ascending_ids: bool = False) -> DataFrame:
     """Keep the k best rows per key: score descending, doc_id ascending; add 1-based rank.
 
-    ``row_number() <= k`` is planned with a partial per-partition limit before
-    the shuffle, so a key with very many candidates stays cheap.
+    ``most`` is the largest k of any key. With it, every partition keeps only
+    its own best rows before the shuffle, so a key with very many candidates
+    stays cheap.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [F.col("doc_id").asc()] if ascending_ids else [F.col(score).desc(), F.col("doc_id").asc()]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (scored.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.col(k_col)))
+            .filter((F.col("rank") <= most) & (F.col("rank") <= F.col(k_col))))
 
 
 # ---------------------------------------------------------------- wildcards
@@ -144,7 +150,7 @@ def boolean_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
                     .alias("doc_id"))
             .join(cand.select("query", "doc_id"), ["query", "doc_id"], "left_anti"))
     hits = (top_k(matched.unionByName(fill).join(valid_q.select("query", "k"), "query"),
-                  "query", ascending_ids=True)
+                  "query", largest_k(reqs), ascending_ids=True)
             .select("query", F.col("rank").alias("qrank"), "doc_id"))
     valid_hits = (reqs.join(valid_q.select("query"), "query", "left_semi")
                   .join(hits, "query")
@@ -271,7 +277,7 @@ def tfidf_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
               .groupBy("query", "doc_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
               .withColumn("score", F.round("score", 6))
               .filter(F.col("score") > 0))
-    best = top_k(scores.join(texts, "query"), "query").select(
+    best = top_k(scores.join(texts, "query"), "query", largest_k(reqs)).select(
         "query", F.col("rank").alias("qrank"), "doc_id", "score")
     return (reqs.select("request_id", "query", "top_k").join(best, "query")
             .filter(F.col("qrank") <= F.col("top_k"))
@@ -301,8 +307,8 @@ def semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: Data
     q = (reqs.select("request_id", "top_k")
          .join(query_vectors.select("request_id", "embedding"), "request_id"))
     if max_k is None:
-        max_k = int(reqs.agg(F.max("top_k")).first()[0] or 0)
-    if max_k <= 0:
+        max_k = largest_k(reqs)
+    if max_k <= 0 or doc_vectors is None:
         return reqs.sparkSession.createDataFrame(
             [], "request_id bigint, rank int, doc_id bigint, score double")
     cands = block_pair_topk(q.select(F.col("request_id").alias("doc_id"), "embedding"),
@@ -311,7 +317,7 @@ def semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: Data
     scored = (cands.select(F.col("doc_id").alias("request_id"), F.col("neighbour_id").alias("doc_id"),
                            F.col("similarity").alias("score"))
               .join(q.select("request_id", "top_k"), "request_id"))
-    return top_k(scored, "request_id", "top_k").select(
+    return top_k(scored, "request_id", max_k, "top_k").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 
 
@@ -322,8 +328,8 @@ def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vector
     q = (reqs.select("request_id", "top_k")
          .join(query_vectors.select("request_id", "embedding"), "request_id"))
     if max_k is None:
-        max_k = int(reqs.agg(F.max("top_k")).first()[0] or 0)
-    if max_k <= 0:
+        max_k = largest_k(reqs)
+    if max_k <= 0 or doc_vectors is None:
         return reqs.sparkSession.createDataFrame(
             [], "request_id bigint, rank int, doc_id bigint, score double")
     cands = lsh_search(q.select(F.col("request_id").alias("doc_id"), "embedding"),
@@ -331,7 +337,7 @@ def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vector
     scored = (cands.select(F.col("doc_id").alias("request_id"), F.col("neighbour_id").alias("doc_id"),
                            F.col("similarity").alias("score"))
               .join(q.select("request_id", "top_k"), "request_id"))
-    return top_k(scored, "request_id", "top_k").select(
+    return top_k(scored, "request_id", max_k, "top_k").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 
 

@@ -138,10 +138,10 @@ def ascii_terms(col) -> F.Column:
 def document_terms(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(doc_id, term, tf): counts of a document's terms, stop words removed.
 
-    The stop-word list is small and fixed, so the anti join broadcasts it.
+    The planner broadcasts the stop-word list while it is small.
     """
     words = docs.select("doc_id", F.explode(ascii_terms("full_text")).alias("term"))
-    return (words.join(F.broadcast(stop_words.select(F.col("word").alias("term"))), "term", "left_anti")
+    return (words.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 

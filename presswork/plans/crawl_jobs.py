@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presswork.operators import extract as ex
 from presswork.operators import sentiment as se
 from presswork.session import scratch_path
-from presswork.sources.snapshots import read_snapshot, write_snapshot
+from presswork.sources.snapshots import ARTICLE_RECORD, read_snapshot, write_snapshot
 from presswork.sources.tables import read_table
 
 ARTICLE_COLUMNS = ["crawl_id", "snapshot_date", "published_at", "category", "headline", "full_text",
@@ -100,8 +100,7 @@ def recorded_articles(pages: DataFrame, ratings: DataFrame) -> DataFrame:
             .filter(ex.useful("headline", "full_text")))
     sent = se.document_sentiment(arts.select("fetch_id"), ratings)
     arts = arts.join(sent, "fetch_id").withColumn("passes_threshold", se.gate("sentiment"))
-    return links.join(arts.drop("crawl_id"), "url").join(first.select("crawl_id", "fetch_id"),
-                                                         ["crawl_id", "fetch_id"])
+    return links.join(arts, ["crawl_id", "url"])
 
 
 def dedup_by_url(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +121,7 @@ def articles_of(pages: DataFrame, ratings: DataFrame) -> DataFrame:
     fields = rec.select("crawl_id", "url", "fetch_id", "published_at", "headline", "full_text",
                         "sentiment", "passes_threshold").dropDuplicates(["crawl_id", "url", "fetch_id"])
     return (first.join(fields, ["crawl_id", "url", "fetch_id"])
-            .join(F.broadcast(crawl_dates(pages)), "crawl_id")
+            .join(crawl_dates(pages), "crawl_id")
             .select(*ARTICLE_COLUMNS))
 
 
@@ -137,7 +136,7 @@ def build_articles(spark: SparkSession, base: str, path: str | None = None) -> D
     path = path or scratch_path(spark, "snapshots")
     arts = articles_of(_pages(spark, base), read_table(spark, base, "chunk_ratings"))
     write_snapshot(arts, path)
-    return read_snapshot(spark, path).select(*ARTICLE_COLUMNS)
+    return read_snapshot(spark, path, ARTICLE_RECORD).select(*ARTICLE_COLUMNS)
 
 
 def unseen_urls(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from presswork.operators import index as ix
 from presswork.session import checkpoint_dir
 
 DONE = "_INDEX_COMPLETE"
+FORMAT = 2  # raise it when tokens, stems or stored columns change
 
 
 def _fs(spark, path):
@@ -26,7 +27,7 @@ def _fs(spark, path):
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    parts = []
+    parts = [f"format {FORMAT}"]
     for path in paths:
         p, fs = _fs(spark, path)
         if not fs.exists(p):

@@ -13,7 +13,7 @@ from presswork.operators import corpus as cp
 from presswork.operators import index as ix
 from presswork.operators import search as se
 from presswork.session import materialize, scratch_path
-from presswork.sources.tables import read_table
+from presswork.sources.tables import read_table, table_exists
 
 SEARCH_MODEL = "enc-search-v1"
 
@@ -85,17 +85,14 @@ def index_snapshots(snapshots: DataFrame, vectors: DataFrame | None, path: str)
 def build_search_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Build every index over the latest accepted snapshot and store it.
 
-    A missing or unreadable vector table (a failed encoder run) still stores
-    the lexical indexes.
+    Without a vector table (the encoder has not run) the lexical indexes are
+    stored alone; a vector table that can't be read is an error.
     """
     if path is None:
         from presswork.plans.index_store import publish_index
         return publish_index(spark, base)
-    try:
-        vectors = read_table(spark, base, "article_vectors")
-        vectors.limit(1).count()
-    except Exception:
-        vectors = None
+    there = table_exists(spark, f"{base.rstrip('/')}/article_vectors.parquet")
+    vectors = read_table(spark, base, "article_vectors") if there else None
     return index_snapshots(read_table(spark, base, "article_snapshots"), vectors, path)
 
 
@@ -161,8 +158,8 @@ def embed_texts(spark: SparkSession, base: str, encoder=None) -> DataFrame:
     encoder = encoder or hashing_encoder()
     docs = load_corpus(spark, base).select(F.lit("document").alias("kind"), F.col("doc_id").alias("id"),
                                            F.col("content").alias("text"))
-    reqs = (_requests(spark, base)
-            .select(F.lit("query").alias("kind"), F.col("request_id").alias("id"), F.col("query").alias("text")))
+    reqs = (read_table(spark, base, "search_requests").dropDuplicates(["request_id"])
+            .select(F.lit("query").alias("kind"), F.col("request_id").alias("id"), F.coalesce("query", F.lit("")).alias("text")))
     return embed(docs.unionByName(reqs), encoder).select("kind", "id", "text_hash", "embedding")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.session import scratch_path
+from presswork.sources.snapshots import ARTICLE_RECORD
 from presswork.sources.tables import read_table
 from presswork.streaming import ingest
 
@@ -19,7 +20,7 @@ def request_volume_stream(spark: SparkSession, base: str, path: str | None = Non
     path = path or scratch_path(spark, "request-volume")
     ingest.request_volume_stream(ingest.stream_table(spark, base, "search_requests"),
                                  f"{path}/log", f"{path}/checkpoint")
-    return ingest.request_volume(spark.read.parquet(f"{path}/log"))
+    return ingest.request_volume(spark.read.schema(ingest.REQUEST_LOG).parquet(f"{path}/log"))
 
 
 def refresh_corpus_stream(spark: SparkSession, base: str, path: str | None = None, as_of=None,
@@ -46,7 +47,7 @@ def refresh_corpus_stream(spark: SparkSession, base: str, path: str | None = Non
         articles = ingest.article_log(spark, f"{path}/log")
         ingest.publish_snapshot(articles, snapshots)
         if rebuild:
-            published = spark.read.parquet(snapshots)
+            published = spark.read.schema(ARTICLE_RECORD).parquet(snapshots)
             vectors = read_table(spark, base, "article_vectors")
             index_snapshots(published, vectors, f"{path}/index")
             topics_of(published, vectors, read_table(spark, base, "stop_words"),

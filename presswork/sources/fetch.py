@@ -38,7 +38,7 @@ def fetch_pages(urls: DataFrame, fetcher: Callable, timeout: int = ARTICLE_TIMEO
                     rows.append((u, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["url", "status", "html", "error"])
 
-    hosts = F.parse_url(F.col("url"), F.lit("HOST"))
+    hosts = F.try_parse_url(F.col("url"), F.lit("HOST"))
     return (urls.select("url").distinct()
             .repartition(hosts)
             .mapInPandas(run, FETCHED))

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from presswork.sources.tables import table_exists
 
+ARTICLE_RECORD = ("url string, crawl_id bigint, snapshot_date date, published_at timestamp_ntz, category string, headline string, "
+                  "full_text string, sentiment double, passes_threshold int")
+
 CATALOG = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("articles", T.ArrayType(T.StructType([
@@ -34,7 +37,7 @@ def write_snapshot(articles: DataFrame, path: str) -> None:
      .parquet(path))
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a written snapshot table (partition column restored)."""
     r = spark.read
     if schema is not None:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from presswork.sources.snapshots import write_snapshot
+from presswork.operators.requests import hour_of
+from presswork.sources.snapshots import ARTICLE_RECORD, write_snapshot
 from presswork.sources.tables import SCHEMAS, table_exists
 
-LATE_ROWS = "6 hours"
+REQUEST_LOG = "request_id bigint, endpoint string, session_id bigint, window_start timestamp_ntz, batch_id bigint"
+ARTICLE_LOG = f"{ARTICLE_RECORD}, batch_id bigint"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -47,10 +48,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple = ()) -> Non
      .partitionBy(*by, "batch_id").parquet(path))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
 
 
 # ---------------------------------------------------------------- request counts
@@ -58,20 +59,16 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 def request_volume_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Run the request-count stream to the end of its input.
 
-    Each micro-batch de-duplicates request ids (a watermark of six hours on
-    request time bounds the state, so rows up to six hours late still count)
-    and appends the new requests' (hour, endpoint, session) to a request log.
+    Each micro-batch appends the requests that no earlier batch logged, as
+    (hour, endpoint, session), to a request log. A late row counts however
+    late it is.
     """
-    s = (stream.withColumn("_ts", F.col("requested_at").cast("timestamp"))
-         .withWatermark("_ts", LATE_ROWS)
-         .dropDuplicatesWithinWatermark(["request_id"])
-         .select("request_id", "endpoint", "session_id",
-                 F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("window_start")))
+    s = stream.select("request_id", "endpoint", "session_id", hour_of("requested_at").alias("window_start"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["request_id"])
-        seen = _earlier(spark, out, batch_id)
+        seen = _earlier(spark, out, REQUEST_LOG, batch_id)
         if seen is not None:
             rows = rows.join(seen.select("request_id"), "request_id", "left_anti")
         _write_batch(rows, out, batch_id)
@@ -114,7 +111,7 @@ def refresh_corpus_stream(stream: DataFrame, ratings: DataFrame, out: str, check
         touched = batch.select("crawl_id").distinct()
         pages = logged.join(touched, "crawl_id", "left_semi")
         arts = articles_of(pages, ratings)
-        prior = _earlier(spark, articles_path, batch_id)
+        prior = _earlier(spark, articles_path, ARTICLE_LOG, batch_id)
         if prior is not None:
             arts = arts.join(prior.select("url"), "url", "left_anti")
         first = (arts.groupBy("url").agg(F.min(F.struct(*[c for c in ARTICLE_LOG_COLUMNS if c != "url"]))
@@ -131,11 +128,8 @@ def article_log(spark: SparkSession, out: str) -> DataFrame:
     """The recorded articles, one per url (the earliest crawl that recorded it)."""
     path = f"{out}/articles"
     if not table_exists(spark, path):
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField(c, t) for c, t in zip(ARTICLE_LOG_COLUMNS, [
-                T.StringType(), T.LongType(), T.DateType(), T.TimestampNTZType(), T.StringType(),
-                T.StringType(), T.StringType(), T.DoubleType(), T.IntegerType()])]))
-    log = spark.read.parquet(path)
+        return spark.createDataFrame([], ARTICLE_RECORD)
+    log = spark.read.schema(ARTICLE_LOG).parquet(path)
     best = log.groupBy("url").agg(F.min(F.struct("crawl_id", "batch_id", *[c for c in ARTICLE_LOG_COLUMNS
                                                                           if c not in ("url", "crawl_id")]))
                                   .alias("a"))
@@ -151,5 +145,5 @@ def snapshot_present(spark: SparkSession, snapshot_path: str, day) -> bool:
     """True when the snapshot table already holds ``day``."""
     if not table_exists(spark, snapshot_path):
         return False
-    return spark.read.parquet(snapshot_path).filter(F.col("snapshot_date") == F.lit(day).cast("date")) \
+    return spark.read.schema(ARTICLE_RECORD).parquet(snapshot_path).filter(F.col("snapshot_date") == F.lit(day).cast("date")) \
         .limit(1).count() > 0
