@@ -66,8 +66,8 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     """Fit on about ``per_language`` documents of every language in ``labelled`` (doc_id, text, lang).
 
     Rows without a language or without a letter are ignored. Raises a
-    ValueError when none is left. The rejection limit is half of the lowest
-    similarity that a sample document has to its own language.
+    ValueError when none is left. The rejection limit is a quarter of the lowest
+    similarity that a sample document has to its own language, so that very short texts stay.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +90,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
         least = min(least, float((found[lang == name] @ own.T).max(axis=1).min()))
         languages += [name] * len(own)
         centroids.append(own)
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), idf, least / 2)
+    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), idf, least / 4)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
