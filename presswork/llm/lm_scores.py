@@ -99,7 +99,7 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             yield pd.DataFrame({"counters": [b["counter"].to_numpy("<i4").tobytes()], "counts": [b[["target", "background"]].to_numpy("<f4").tobytes()]})
 
     counts = np.zeros((2, WORDS + PAIRS), dtype=np.float32)
-    for counters, found in count_tokens(marked).mapInPandas(pack, "counters binary, counts binary").toLocalIterator():
+    for counters, found in count_tokens(marked).mapInPandas(pack, "counters binary, counts binary").collect():
         counts[:, np.frombuffer(counters, "<i4")] = np.frombuffer(found, "<f4").reshape(-1, 2).T
     models = rows.sparkSession.sparkContext.broadcast(counts)
 
