@@ -26,7 +26,7 @@ URL = r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
 
 def canonical_url(url) -> F.Column:
     """Lower-case scheme and host, no default port, no fragment, and at least ``/`` as path; other text is only trimmed."""
-    part = lambda i: F.regexp_extract(url, URL, i)
+    part = lambda i: F.regexp_extract(url, URL, i)
     scheme = F.lower(part(1))
     host = F.regexp_replace(F.lower(part(2)), r":$", "")
     host = (F.when(scheme == "http", F.regexp_replace(host, r":80$", ""))
@@ -38,7 +38,7 @@ def canonical_url(url) -> F.Column:
 def _lower_names(headers) -> F.Column:
     """Header entries with lower-case names; of repeated names the last stays."""
     named = F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(F.trim(e["key"])).alias("key"), e["value"].alias("value")))
-    later = lambda i: F.slice(named, i + 2, F.greatest(F.size(named), F.lit(1)))
+    later = lambda i: F.slice(named, i + 2, F.greatest(F.size(named), F.lit(1)))
     return F.map_from_entries(F.filter(named, lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"])))
 
 

@@ -149,7 +149,7 @@ def test_revisits_of_one_url_over_many_ranges(spark):
 
 def test_every_stage_does_its_part(spark, documents, tokenizer, tmp_path):
     rng = random.Random(7)
-    fresh = lambda n=120: " ".join(rng.choices([a + b + c for a in "bdgk" for b in "aeiou" for c in ("", "n", "st", "ra")], k=n))
+    fresh = lambda n=120: " ".join(rng.choices([a + b + c for a in "bdgk" for b in "aeiou" for c in ("", "n", "st", "ra")], k=n))
     item, near = fresh(30), fresh(300)
     texts = {i: fresh() for i in range(40)} | {50: None, 51: "123", 52: "", 60: "Same text here", 61: "same text here", 62: "same text here",
                                                70: near, 71: near + " end", 80: fresh() + " " + item + " " + fresh()}
