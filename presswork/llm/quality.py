@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from presswork.llm.common import labelled_sample, texts
 
@@ -108,8 +109,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, seed:
     Rows without a label are ignored; without any labelled row the network
     stays as it started and scores close to one half.
     """
-    chosen = labelled_sample(labels.select("doc_id", "quality"), "quality", per_class)
-    rows = sorted(texts(docs).join(chosen, "doc_id").collect(), key=lambda r: r["doc_id"])
+    chosen = labelled_sample(labels.select("doc_id", "quality").distinct(), "quality", per_class)
+    rows = sorted(texts(docs).join(F.broadcast(chosen), "doc_id")  # the sample is bounded by ``per_class``
+                  .collect(), key=lambda r: r["doc_id"])
     network, rng = QualityNetwork(seed), np.random.default_rng(seed)
     seen = []
     for r in rows:
