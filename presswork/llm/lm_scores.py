@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.common import stored, texts
+from presswork.llm.common import texts
 from presswork.llm.shingles import word_hashes, words
 
 WORDS = 1 << 18
@@ -91,9 +91,10 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     rows without a doc_id are neither.
     """
     rows = texts(docs)
-    # Written first, so that Spark knows the size of the ids when it decides whether the texts must be shuffled.
-    chosen = stored(target_ids.filter("doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct(), "target-ids")
-    marked = rows.join(chosen.withColumn("in_target", F.lit(True)), "doc_id", "left").select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    # Texts are shuffled to the ids, never ids sent to all texts: the target may grow with the corpus.
+    chosen = target_ids.filter("doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct().withColumn("in_target", F.lit(True))
+    marked = (rows.join(chosen.hint("shuffle_hash"), "doc_id", "left")
+              .select("text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
