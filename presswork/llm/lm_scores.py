@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ WORDS = 1 << 18
 PAIRS = 1 << 21
 PAIR_WEIGHT = 0.6     # of the bigram estimate; the rest is the unigram's
 FLUSH = 1 << 21       # tokens that are counted at a time
+BLOCK = 1 << 12       # neighbouring counters that travel together
 
 
 def token_ids(text: str) -> np.ndarray:
@@ -39,8 +41,23 @@ def pair_ids(ids: np.ndarray) -> np.ndarray:
     return (ids[:-1] * 0x9E3779B1 + ids[1:] * 0x85EBCA6B) % PAIRS
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Compressed counts, in the narrowest width that holds them."""
+    return zstandard.compress(counts.astype(np.min_scalar_type(int(counts.max()))).tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """(2, ``BLOCK``) counts of the target and the background."""
+    raw = zstandard.decompress(packed)
+    return np.frombuffer(raw, f"u{len(raw) // (2 * BLOCK)}").reshape(2, BLOCK)
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """(counter, target, background) over all of ``docs`` (text, in_target); words first, then pairs."""
+    """(block, counts) over all of ``docs`` (text, in_target); words first, then pairs.
+
+    Every task counts its own texts in full and passes on packed blocks of counters,
+    which are added up one after the other.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, WORDS + PAIRS), dtype=np.int64)
@@ -65,13 +82,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                     flush()
                     size = 0
         flush()
-        used = np.flatnonzero(total[1])
-        for at in range(0, len(used), 100_000):
-            part = used[at:at + 100_000]
-            yield pd.DataFrame({"counter": part, "target": total[0][part], "background": total[1][part]})
+        blocks = total.reshape(2, -1, BLOCK)
+        used = np.flatnonzero(blocks[1].any(axis=1))
+        yield pd.DataFrame({"block": used, "counts": [pack_counts(blocks[:, i]) for i in used]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for block, packed in zip(b["block"], b["counts"]):
+                sums[block] = sums.get(block, 0) + unpack_counts(packed).astype(np.int64)
+        yield pd.DataFrame({"block": list(sums), "counts": [pack_counts(c) for c in sums.values()]})
 
-    return (docs.mapInPandas(run, "counter int, target bigint, background bigint")
-            .groupBy("counter").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+    form = "block int, counts binary"
+    return docs.mapInPandas(run, form).repartition("block").mapInPandas(add, form)
 
 
 def probabilities(counts: np.ndarray, ids: np.ndarray, total: float) -> np.ndarray:
@@ -96,13 +119,9 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     marked = (rows.join(chosen.hint("shuffle_hash"), "doc_id", "left")
               .select("text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"counters": [b["counter"].to_numpy("<i4").tobytes()], "counts": [b[["target", "background"]].to_numpy("<f4").tobytes()]})
-
     counts = np.zeros((2, WORDS + PAIRS), dtype=np.float32)
-    for counters, found in count_tokens(marked).mapInPandas(pack, "counters binary, counts binary").toLocalIterator():
-        counts[:, np.frombuffer(counters, "<i4")] = np.frombuffer(found, "<f4").reshape(-1, 2).T
+    for block, packed in count_tokens(marked).collect():  # as many blocks as the two models have, whatever the corpus
+        counts[:, block * BLOCK:(block + 1) * BLOCK] = unpack_counts(packed)
     models = rows.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
