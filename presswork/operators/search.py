@@ -323,8 +323,8 @@ def semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: Data
 
 def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vectors: DataFrame,
                            min_score: float = 0.1, max_k: int | None = None) -> DataFrame:
-    """Like :func:`semantic_search`, but each request meets only documents of its LSH buckets."""
-    from presswork.operators.neighbours import lsh_search
+    """Like :func:`semantic_search`, but each request meets only the documents in its nearest lists."""
+    from presswork.operators.neighbours import approx_search
     q = (reqs.select("request_id", "top_k")
          .join(query_vectors.select("request_id", "embedding"), "request_id"))
     if max_k is None:
@@ -332,8 +332,8 @@ def approx_semantic_search(reqs: DataFrame, query_vectors: DataFrame, doc_vector
     if max_k <= 0 or doc_vectors is None:
         return reqs.sparkSession.createDataFrame(
             [], "request_id bigint, rank int, doc_id bigint, score double")
-    cands = lsh_search(q.select(F.col("request_id").alias("doc_id"), "embedding"),
-                       doc_vectors.select("doc_id", "embedding"), max_k, min_score=min_score)
+    cands = approx_search(q.select(F.col("request_id").alias("doc_id"), "embedding"),
+                          doc_vectors.select("doc_id", "embedding"), max_k, min_score=min_score)
     scored = (cands.select(F.col("doc_id").alias("request_id"), F.col("neighbour_id").alias("doc_id"),
                            F.col("similarity").alias("score"))
               .join(q.select("request_id", "top_k"), "request_id"))

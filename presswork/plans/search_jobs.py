@@ -142,7 +142,7 @@ def semantic_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_semantic_search(spark: SparkSession, base: str) -> DataFrame:
-    """Semantic requests answered from LSH buckets: exact scores, bounded recall."""
+    """Semantic requests answered from the nearest lists of documents: exact scores, bounded recall."""
     idx = search_index(spark, base)
     reqs = _requests(spark, base).filter(F.col("mode") == "semantic")
     return se.approx_semantic_search(reqs, read_table(spark, base, "query_vectors"), idx.vectors)

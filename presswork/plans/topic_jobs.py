@@ -37,8 +37,8 @@ def knn_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_knn_graph(spark: SparkSession, base: str) -> DataFrame:
-    """The four-neighbour graph from LSH buckets: exact scores, bounded recall, no all-pairs pass."""
-    return nb.lsh_knn(_topic_vectors(spark, base), tp.NEIGHBOURS, dim=384)
+    """The four-neighbour graph from lists of nearby vectors: exact scores, bounded recall, no all-pairs pass."""
+    return nb.approx_knn(_topic_vectors(spark, base), tp.NEIGHBOURS)
 
 
 def project_2d(spark: SparkSession, base: str) -> DataFrame:
@@ -54,10 +54,10 @@ def cluster_topics(spark: SparkSession, base: str, path: str | None = None) -> D
 
 
 def topics_of(snapshots: DataFrame, vectors: DataFrame, stop_words: DataFrame, templates: DataFrame,
-              path: str, client=template_client, approximate: bool = False) -> DataFrame:
+              path: str, client=template_client, approximate: bool = True) -> DataFrame:
     """Topic catalog of the snapshots' latest accepted date, written as JSON under ``path``.
 
-    Neighbours (exact, or LSH when ``approximate``), clusters, keywords,
+    Neighbours (from lists of nearby vectors, or exact when not ``approximate``), clusters, keywords,
     representative documents, labels from the chat model, then the catalog
     written as one JSON array and read back.
     """
@@ -66,7 +66,7 @@ def topics_of(snapshots: DataFrame, vectors: DataFrame, stop_words: DataFrame, t
     corpus.write.mode("overwrite").parquet(f"{path}/corpus")
     corpus = spark.read.parquet(f"{path}/corpus")
     vecs = tp.topic_vectors(corpus, vectors)
-    knn = nb.lsh_knn(vecs, tp.NEIGHBOURS, dim=384) if approximate else nb.exact_knn(vecs, tp.NEIGHBOURS)
+    knn = nb.approx_knn(vecs, tp.NEIGHBOURS) if approximate else nb.exact_knn(vecs, tp.NEIGHBOURS)
     knn.write.mode("overwrite").parquet(f"{path}/knn")
     assignments = tp.cluster_topics(spark.read.parquet(f"{path}/knn"), f"{path}/components")
     assignments.write.mode("overwrite").parquet(f"{path}/assignments")
@@ -83,7 +83,7 @@ def topics_of(snapshots: DataFrame, vectors: DataFrame, stop_words: DataFrame, t
 
 
 def model_topics(spark: SparkSession, base: str, path: str | None = None, client=template_client,
-                 approximate: bool = False) -> DataFrame:
+                 approximate: bool = True) -> DataFrame:
     """The whole topic job, from the latest snapshot to the published catalog."""
     path = path or scratch_path(spark, "topics")
     return topics_of(read_table(spark, base, "article_snapshots"), read_table(spark, base, "article_vectors"),

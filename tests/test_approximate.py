@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
+from presswork.operators import neighbours as nb
+from presswork.operators import topics as tp
 from presswork.plans import request_jobs, search_jobs, snapshot_jobs, topic_jobs
+from presswork.sources.tables import read_table
 from tests.sql_compare import duck
 
 EXACT_DAILY = r"""
@@ -65,3 +69,22 @@ def test_approximate_neighbours_and_search_recall(spark, data_dir):
     s_exact = {(r.request_id, r.doc_id) for r in search_jobs.semantic_search(spark, path).collect()}
     s_approx = {(r.request_id, r.doc_id) for r in search_jobs.approx_semantic_search(spark, path).collect()}
     assert len(s_exact & s_approx) >= 0.9 * len(s_exact)
+
+
+@pytest.mark.parametrize("lists", [300, nb.list_count(10**6), nb.list_count(10**8)])
+def test_recall_with_the_lists_of_large_tables(spark, data_dir, lists):
+    path = os.path.join(data_dir, "sf0.1")
+    docs = tp.topic_vectors(topic_jobs.topic_corpus(spark, path), read_table(spark, path, "article_vectors")).cache()
+    queries = read_table(spark, path, "query_vectors").selectExpr("request_id AS doc_id", "embedding").dropDuplicates(["doc_id"]).cache()
+
+    def recall(left, found, k, same):
+        d, q = docs.toPandas(), left.toPandas()
+        scores = np.stack(q.embedding).astype(float) @ np.stack(d.embedding).astype(float).T
+        if same:
+            np.fill_diagonal(scores, -1)
+        wanted = {(q.doc_id[i], d.doc_id[j]) for i, row in enumerate(scores) for j in np.argsort(-row, kind="stable")[:k] if row[j] > 0.1}
+        best = found.toPandas().sort_values("similarity", ascending=False).groupby("doc_id").head(k)
+        return len(wanted & set(zip(best.doc_id, best.neighbour_id))) / len(wanted)
+
+    assert recall(docs, nb.approx_knn(docs, 4, lists=lists), 4, True) >= 0.9
+    assert recall(queries, nb.approx_search(queries, docs, 10, lists=lists, min_score=0.1), 10, False) >= 0.9

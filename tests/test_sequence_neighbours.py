@@ -78,12 +78,20 @@ def test_exact_knn_matches_brute_force(spark):
         assert abs(got[i][1][1] - float(v[i] @ v[order[0]])) < 1e-6
 
 
-def test_lsh_knn_recall_and_exact_scores(spark):
+def test_approx_knn_recall_and_exact_scores(spark):
     df, v = _vectors(spark)
     want = {(i, j) for i, order in _brute(v, 4).items() for j in order}
-    rows = nb.lsh_knn(df, 4, dim=16, tables=12, bits=4, block_rows=64).collect()
+    rows = nb.approx_knn(df, 4, lists=32, probes=16, block_rows=64).collect()
     got = {(r.doc_id, r.neighbour_id) for r in rows}
     assert len(got & want) / len(want) >= 0.9
     for r in rows:
         assert r.doc_id != r.neighbour_id
         assert abs(r.similarity - float(v[r.doc_id] @ v[r.neighbour_id])) < 1e-6
+
+
+def test_approx_knn_of_tiny_tables(spark):
+    one = spark.createDataFrame([(1, [1.0, 0.0])], "doc_id long, embedding array<float>")
+    assert nb.approx_knn(one.limit(0)).count() == 0
+    assert nb.approx_knn(one).count() == 0
+    copies = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(9)], "doc_id long, embedding array<float>")
+    assert nb.approx_knn(copies, 4).count() == 36
