@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.session import scratch_path
-from presswork.sources.snapshots import ARTICLE_RECORD
-from presswork.sources.tables import read_table
+from presswork.sources.snapshots import ARTICLE_RECORD, read_snapshot
+from presswork.sources.tables import read_table, table_exists
 from presswork.streaming import ingest
 
 
@@ -30,7 +30,8 @@ def refresh_corpus_stream(spark: SparkSession, base: str, path: str | None = Non
     Ingest runs only when the snapshot of ``as_of`` (default: the date of the
     newest crawl in the log) is missing. Once the stream has consumed the
     log, the recorded articles are published as snapshots, and the search
-    index and topic catalog are rebuilt from them.
+    index and topic catalog are rebuilt from them. A missing catalog is rebuilt
+    even when nothing was ingested.
     """
     from presswork.plans.search_jobs import index_snapshots
     from presswork.plans.topic_jobs import topics_of
@@ -40,16 +41,18 @@ def refresh_corpus_stream(spark: SparkSession, base: str, path: str | None = Non
            else pages.agg(F.to_date(F.max("fetched_at"))).scalar())
     day_value = spark.range(1).select(day.alias("d")).first()["d"]
     snapshots = f"{path}/snapshots"
-    if not ingest.snapshot_present(spark, snapshots, day_value):
+    stale = not ingest.snapshot_present(spark, snapshots, day_value)
+    if stale:
         ingest.refresh_corpus_stream(ingest.stream_table(spark, base, "site_pages"),
                                      read_table(spark, base, "chunk_ratings"),
                                      f"{path}/log", f"{path}/checkpoint")
-        articles = ingest.article_log(spark, f"{path}/log")
-        ingest.publish_snapshot(articles, snapshots)
-        if rebuild:
-            published = spark.read.schema(ARTICLE_RECORD).parquet(snapshots)
-            vectors = read_table(spark, base, "article_vectors")
+        ingest.publish_snapshot(ingest.article_log(spark, f"{path}/log"), snapshots)
+    if rebuild:
+        published = read_snapshot(spark, snapshots, ARTICLE_RECORD)
+        vectors = read_table(spark, base, "article_vectors")
+        if stale:
             index_snapshots(published, vectors, f"{path}/index")
+        if stale or not table_exists(spark, f"{path}/topics/catalog.json"):
             topics_of(published, vectors, read_table(spark, base, "stop_words"),
                       read_table(spark, base, "prompt_templates"), f"{path}/topics")
     return ingest.article_log(spark, f"{path}/log")

@@ -1,19 +1,21 @@
 """Fetching pages for a live crawl through an injected fetcher.
 
 A fetcher is any function ``fetch(url, timeout) -> (status, html)`` that may
-raise on a transport failure. Fetches run in parallel tasks, grouped by host
-so one host's requests stay in few tasks (politeness limits can live in the
-fetcher); failures become rows with an ``error`` instead of vanishing. The
-offline form of a crawl is a join to a stored ``site_pages`` table instead.
+raise on a transport failure. URLs are spread over a chosen number of tasks, which
+share one limit on requests a second, so a single large site is fetched in
+parallel and still politely. Failures become rows with an ``error`` instead of
+vanishing. The offline form of a crawl is a join to a stored ``site_pages`` table
+instead.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FETCHED = T.StructType([
@@ -21,24 +23,32 @@ FETCHED = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("html", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
 ])
 LISTING_TIMEOUT, ARTICLE_TIMEOUT = 15, 10
 
 
-def fetch_pages(urls: DataFrame, fetcher: Callable, timeout: int = ARTICLE_TIMEOUT) -> DataFrame:
-    """(url, status, html, error) for each distinct url, fetched by ``fetcher``."""
+def fetch_pages(urls: DataFrame, fetcher: Callable, timeout: int = ARTICLE_TIMEOUT, tasks: int = 8,
+                per_second: float | None = None) -> DataFrame:
+    """(url, status, html, error, fetched_at in UTC) for each distinct url, fetched by ``fetcher``.
+
+    ``per_second`` limits the requests of all ``tasks`` together.
+    """
+    pause = tasks / per_second if per_second else 0
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at = 0.0
         for b in batches:
             rows = []
             for u in b["url"]:
+                time.sleep(max(0.0, free_at - time.monotonic()))
+                free_at = time.monotonic() + pause
+                at = datetime.now(timezone.utc).replace(tzinfo=None)
                 try:
                     status, html = fetcher(u, timeout)
-                    rows.append((u, int(status) if status is not None else None, html, None))
+                    rows.append((u, int(status) if status is not None else None, html, None, at))
                 except Exception as e:
-                    rows.append((u, None, None, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(rows, columns=["url", "status", "html", "error"])
+                    rows.append((u, None, None, f"{type(e).__name__}: {e}", at))
+            yield pd.DataFrame(rows, columns=FETCHED.names)
 
-    hosts = F.try_parse_url(F.col("url"), F.lit("HOST"))
-    return (urls.select("url").distinct()
-            .repartition(hosts)
-            .mapInPandas(run, FETCHED))
+    return urls.select("url").distinct().repartition(tasks, "url").mapInPandas(run, FETCHED)

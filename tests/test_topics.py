@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from presswork.operators import neighbours as nb
 from presswork.operators import topics as tp
+from presswork.plans import stream_jobs
+from presswork.sources.tables import table_exists
 
 
 def test_keyword_weights(spark):
@@ -82,3 +86,11 @@ def test_clusters_do_not_depend_on_partitioning(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
     assert len({t for _, t in results[0] if t >= 0}) >= 1
+
+
+def test_missing_catalog_is_rebuilt_without_new_pages(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    stream_jobs.refresh_corpus_stream(spark, base, scratch, rebuild=False)
+    assert not table_exists(spark, f"{scratch}/topics/catalog.json")
+    stream_jobs.refresh_corpus_stream(spark, base, scratch)
+    assert table_exists(spark, f"{scratch}/topics/catalog.json")
