@@ -1,107 +1,124 @@
 """Score documents by the cross-entropy difference of two n-gram models.
 
 A target model is counted on chosen documents and a background model on all of
-them. Both are interpolated bigram models of the same form over one shared
-vocabulary. Each token has a loss under either model; a document's score is
+them. Both are interpolated bigram models of the same form over the corpus's
+own vocabulary. Each token has a loss under either model; a document's score is
 the mean difference, which is lowest for documents that resemble the target
 more than the corpus as a whole.
 
-The vocabulary maps every word to one of ``WORDS`` ids by hash, and every pair
-of words to one of ``PAIRS`` counters, so no word is unknown and the models have
-the same bounded size for a corpus of any size.
+Every word and every pair of words has a count of its own, however many there
+are. Documents are taken in blocks. A block passes on its distinct words and pairs
+with their counts, these are added up in as many groups as the corpus needs, and
+the sums go back to the blocks that asked for them. Words and pairs are
+named by 63-bit hashes: among a billion of them, two share a name with a chance of about 5%.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.common import texts
-from presswork.llm.shingles import word_hashes, words
+from presswork.llm.common import stored, texts
+from presswork.llm.shingles import shingle_hashes, word_hashes, words
 
-WORDS = 1 << 18
-PAIRS = 1 << 21
-PAIR_WEIGHT = 0.6     # of the bigram estimate; the rest is the unigram's
-FLUSH = 1 << 21       # tokens that are counted at a time
-BLOCK = 1 << 12       # neighbouring counters that travel together
+PAIR_WEIGHT = 0.6      # of the bigram estimate; the rest is the unigram's
+BLOCK = 1 << 20        # tokens after which a block of documents ends
+GROUP = 1 << 22        # tokens whose counts are added up at a time
+START = np.uint64(1)   # mark before every text
+ODD = np.uint64(1)     # names of words are odd, those of pairs even
 
 
-def token_ids(text: str) -> np.ndarray:
-    """Vocabulary ids of a text's words, after a start mark (id 0)."""
-    return np.concatenate([[0], 1 + word_hashes(words(text)) % np.uint64(WORDS - 1)]).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Compressed unsigned integers: the lowest bytes of all, then the next, so that unused bytes take no room."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def pair_ids(ids: np.ndarray) -> np.ndarray:
-    """Counter of every token after the first, given the token before it."""
-    return (ids[:-1] * 0x9E3779B1 + ids[1:] * 0x85EBCA6B) % PAIRS
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
 
 
-def pack_counts(counts: np.ndarray) -> bytes:
-    """Compressed counts, in the narrowest width that holds them."""
-    return zstandard.compress(counts.astype(np.min_scalar_type(int(counts.max()))).tobytes(), 1)
-
-
-def unpack_counts(packed: bytes) -> np.ndarray:
-    """(2, ``BLOCK``) counts of the target and the background."""
-    raw = zstandard.decompress(packed)
-    return np.frombuffer(raw, f"u{len(raw) // (2 * BLOCK)}").reshape(2, BLOCK)
-
-
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """(block, counts) over all of ``docs`` (text, in_target); words first, then pairs.
-
-    Every task counts its own texts in full and passes on packed blocks of counters,
-    which are added up one after the other.
-    """
+def blocks_of(docs: DataFrame) -> DataFrame:
+    """Blocks of whole documents (doc_id, text, in_target), with their tokens as places in the block's own vocabulary."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, WORDS + PAIRS), dtype=np.int64)
-        waiting: tuple[list, list] = ([], [])
-        size = 0
+        number = TaskContext.get().partitionId() << 32
+        ids, chosen, tokens, size = [], [], [], 0
 
-        def flush() -> None:
-            for k, parts in enumerate(waiting):
-                if parts:
-                    total[k] += np.bincount(np.concatenate(parts), minlength=WORDS + PAIRS)
-                    parts.clear()
+        def block() -> pd.DataFrame:
+            vocabulary, places = np.unique(np.concatenate(tokens), return_inverse=True)
+            lengths = np.array([len(t) - 1 for t in tokens])
+            return pd.DataFrame({"block": [number], "doc_ids": [ids], "in_target": [chosen], "vocabulary": [pack(vocabulary)], "tokens": [pack(places)],
+                                 "n_target": [lengths[chosen].sum()], "n_all": [lengths.sum()]})
 
         for b in batches:
-            for text, in_target in zip(b["text"], b["in_target"]):
-                ids = token_ids(text)
-                seen = np.concatenate([ids, WORDS + pair_ids(ids)])
-                waiting[1].append(seen)
-                if in_target:
-                    waiting[0].append(seen)
-                size += len(seen)
-                if size > FLUSH:
-                    flush()
-                    size = 0
-        flush()
-        blocks = total.reshape(2, -1, BLOCK)
-        used = np.flatnonzero(blocks[1].any(axis=1))
-        yield pd.DataFrame({"block": used, "counts": [pack_counts(blocks[:, i]) for i in used]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for b in batches:
-            for block, packed in zip(b["block"], b["counts"]):
-                sums[block] = sums.get(block, 0) + unpack_counts(packed).astype(np.int64)
-        yield pd.DataFrame({"block": list(sums), "counts": [pack_counts(c) for c in sums.values()]})
+            for doc_id, text, in_target in zip(b["doc_id"], b["text"], b["in_target"]):
+                ids.append(doc_id)
+                chosen.append(in_target)
+                tokens.append(np.concatenate([[START], word_hashes(words(text)) | ODD]))
+                size += len(tokens[-1])
+                if size >= BLOCK:
+                    yield block()
+                    number += 1
+                    ids, chosen, tokens, size = [], [], [], 0
+        if ids:
+            yield block()
+
+    return docs.mapInPandas(run, "block bigint, doc_ids array<bigint>, in_target array<boolean>, vocabulary binary, tokens binary, "
+                                 "n_target bigint, n_all bigint")
+
+
+def names_of(vocabulary: bytes, tokens: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted names of a block's words and pairs; the place of each token's and each pair's name; the document of each token.
+
+    A start mark has no token before it. Its pair is that of the mark with itself, which nothing reads.
+    """
+    found = unpack(vocabulary)[unpack(tokens)]
+    starts = found == START
+    pairs = shingle_hashes(np.concatenate([[START], found]), 2) & ~ODD
+    pairs[starts] = 0
+    names, places = np.unique(np.concatenate([found, pairs]), return_inverse=True)
+    return names, places[:len(found)], places[len(found):], np.cumsum(starts) - 1
 
-    form = "block int, counts binary"
-    return docs.mapInPandas(run, form).repartition("block").mapInPandas(add, form)
 
+def count_names(blocks: DataFrame, groups: int) -> DataFrame:
+    """Counts in the target and in all documents of every name in every block, in the order of the names.
 
-def probabilities(counts: np.ndarray, ids: np.ndarray, total: float) -> np.ndarray:
-    """Interpolated bigram probability of every token after the first; ``total``: tokens that the model has seen."""
-    single = (counts[ids[1:]] + 1) / (total + WORDS)
-    pair = np.minimum(counts[WORDS + pair_ids(ids)], counts[ids[:-1]]) / np.maximum(counts[ids[:-1]], 1)
-    return PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single
+    Returns block, part (its place among the block's parts), target, background, and n_words: distinct words
+    of the corpus, each counted in one row.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for block, in_target, vocabulary, tokens in zip(b["block"], b["in_target"], b["vocabulary"], b["tokens"]):
+                names, single, pair, doc = names_of(vocabulary, tokens)
+                chosen = np.asarray(in_target, dtype=bool)[doc]
+                background = np.bincount(single, minlength=len(names)) + np.bincount(pair, minlength=len(names))
+                target = np.bincount(single[chosen], minlength=len(names)) + np.bincount(pair[chosen], minlength=len(names))
+                part = ((names >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+                edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(names)]
+                yield pd.DataFrame([(block, int(part[i]), pack(np.diff(names[i:j], prepend=np.uint64(0))), pack(target[i:j]), pack(background[i:j]))
+                                    for i, j in zip(edges, edges[1:])], columns=["block", "part", "names", "target", "background"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        asked = [np.cumsum(unpack(n), dtype=np.uint64) for n in group["names"]]
+        names, places = np.unique(np.concatenate(asked), return_inverse=True)
+        edges = np.cumsum([len(a) for a in asked])[:-1]
+        out = group[["block", "part"]].copy()
+        for model in ("target", "background"):
+            total = np.bincount(places, weights=np.concatenate([unpack(c) for c in group[model]]))
+            out[model] = [pack(total[p]) for p in np.split(places, edges)]
+        out["n_words"] = [int((names[names != START] & ODD).sum())] + [0] * (len(group) - 1)
+        return out
+
+    parts = blocks.select("block", "in_target", "vocabulary", "tokens").mapInPandas(split, "block bigint, part bigint, names binary, target binary, background binary")
+    return parts.groupBy("part").applyInPandas(add, "block bigint, part bigint, target binary, background binary, n_words bigint")
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -113,25 +130,28 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     the target model is uniform. Repeated rows are counted and scored each;
     rows without a doc_id are neither.
     """
-    rows = texts(docs)
     # Texts are shuffled to the ids, never ids sent to all texts: the target may grow with the corpus.
     chosen = target_ids.filter("doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct().withColumn("in_target", F.lit(True))
-    marked = (rows.join(chosen.hint("shuffle_hash"), "doc_id", "left")
-              .select("text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
-
-    counts = np.zeros((2, WORDS + PAIRS), dtype=np.float32)
-    for block, packed in count_tokens(marked).collect():  # as many blocks as the two models have, whatever the corpus
-        counts[:, block * BLOCK:(block + 1) * BLOCK] = unpack_counts(packed)
-    models = rows.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = models.value[:, 1:WORDS].sum(axis=1, dtype=np.float64)
-        for b in batches:
-            out = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                ids = token_ids(text)
-                losses = [-float(np.log(probabilities(m, ids, t)).mean()) if len(ids) > 1 else 0.0 for m, t in zip(models.value, totals)]
-                out.append((doc_id, len(ids) - 1, *losses, losses[0] - losses[1]))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return rows.mapInPandas(run, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double")
+    marked = (texts(docs).join(chosen.hint("shuffle_hash"), "doc_id", "left")
+              .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
+    blocks = stored(blocks_of(marked), "token-blocks")
+    sizes = [n or 0 for n in blocks.agg(F.sum("n_target"), F.sum("n_all")).first()]
+    counted = stored(count_names(blocks, math.ceil((sizes[1] + 1) / GROUP)), "token-counts")
+    n_words = counted.agg(F.sum("n_words")).first()[0] or 0
+
+    def losses(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        _, single, pair, doc = names_of(block["vocabulary"][0], block["tokens"][0])
+        ids = block["doc_ids"][0]
+        follows = np.flatnonzero(np.diff(doc, prepend=-1) == 0)  # every token but the start marks
+        n_tokens = np.bincount(doc[follows], minlength=len(ids))
+        out = {"doc_id": ids, "n_tokens": n_tokens}
+        counts = counts.sort_values("part")
+        for model, size in zip(("target", "background"), sizes):
+            count = np.concatenate([unpack(c) for c in counts[model]]).astype(float)
+            likely = (PAIR_WEIGHT * count[pair[follows]] / np.maximum(count[single[follows - 1]], 1)
+                      + (1 - PAIR_WEIGHT) * (count[single[follows]] + 1) / (size + n_words))
+            out[model + "_loss"] = np.bincount(doc[follows], weights=-np.log(likely), minlength=len(ids)) / np.maximum(n_tokens, 1)
+        return pd.DataFrame(out | {"score": out["target_loss"] - out["background_loss"]})
+
+    return (blocks.select("block", "doc_ids", "vocabulary", "tokens").groupBy("block").cogroup(counted.drop("n_words").groupBy("block"))
+            .applyInPandas(losses, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"))

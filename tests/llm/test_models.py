@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,10 +90,26 @@ def test_losses_follow_the_counts(spark, documents):
     """One word pair, by hand: three tokens after their start marks, two of them ``b`` after ``a``."""
     docs = documents({1: "a b", 2: "a b"})
     got = lm_scores.score(docs, spark.createDataFrame([(1,)], "doc_id bigint")).first()
-    background = [0.6 * 1 + 0.4 * 3 / (4 + lm_scores.WORDS)] * 2
+    background = [0.6 * 1 + 0.4 * 3 / (4 + 2)] * 2  # two distinct words
     assert got.background_loss == pytest.approx(-np.log(background).mean(), rel=1e-5)
 
 
+def test_every_word_and_pair_has_its_own_count(spark, documents, monkeypatch):
+    monkeypatch.setattr(lm_scores, "BLOCK", 1 << 10)
+    monkeypatch.setattr(lm_scores, "GROUP", 1 << 12)
+    rng = random.Random(8)
+    texts = {i: [f"w{int(rng.paretovariate(0.3)) % 20_000}" for _ in range(rng.choice([0, 1, 300]))] for i in range(200)}
+    got = {r.doc_id: r for r in lm_scores.score(documents({i: " ".join(t) for i, t in texts.items()}), spark.range(50).toDF("doc_id")).collect()}
+    n_words = len({w for t in texts.values() for w in t})
+    for model, known in (("target_loss", range(50)), ("background_loss", range(200))):
+        single = Counter(w for i in known for w in ["<s>", *texts[i]])
+        pair = Counter(p for i in known for p in zip(["<s>", *texts[i]], texts[i]))
+        total = sum(len(texts[i]) for i in known)
+        for i, text in texts.items():
+            want = [-np.log(0.6 * pair[a, b] / max(single[a], 1) + 0.4 * (single[b] + 1) / (total + n_words)) for a, b in zip(["<s>", *text], text)]
+            assert got[i][model] == pytest.approx(np.mean(want) if want else 0) and got[i].n_tokens == len(text)
+
+
 def test_benchmark_items_equal_brute_force(spark, documents, clashing):
     rng = random.Random(9)
     items = [(i, made(rng, "cc", n)) for i, n in enumerate([2, 4, 5, 6, 12, 20, 40, 80, 80])] + [(20, None), (21, ""), (22, "!?")]
