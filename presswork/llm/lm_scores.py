@@ -20,12 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.common import stored, texts
+from presswork.llm.common import pack, stored, texts, unpack
 from presswork.llm.shingles import shingle_hashes, word_hashes, words
 
 PAIR_WEIGHT = 0.6      # of the bigram estimate; the rest is the unigram's
@@ -35,15 +34,6 @@ START = np.uint64(1)   # mark before every text
 ODD = np.uint64(1)     # names of words are odd, those of pairs even
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compressed unsigned integers: the lowest bytes of all, then the next, so that unused bytes take no room."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
-
-
 def blocks_of(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents (doc_id, text, in_target), with their tokens as places in the block's own vocabulary."""
 
