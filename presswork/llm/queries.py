@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm import (decontaminate, exact_dedup, language, lm_scores, packing, paragraphs, quality, simhash,
-                           token_store)
+                           token_store, vector_codes)
+from presswork.llm.common import stored
 from presswork.session import scratch_path
 
 
@@ -81,3 +83,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy component of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its error, and the error of all embeddings with its label."""
+    coded, codebooks = vector_codes.encode(_table(spark, folder, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
