@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm import (decontaminate, exact_dedup, language, lm_scores, packing, paragraphs, quality, simhash,
-                           token_store, vector_codes)
+                           suffix_family, token_store, vector_codes)
 from presswork.llm.common import stored
 from presswork.session import scratch_path
 
@@ -85,6 +85,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
 
 
+def cut_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 50 bytes that an earlier one has."""
+    return suffix_family.cut_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n_removed"),
+        F.size("lengths").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Code of every embedding, its error, and the error of all embeddings with its label."""
     coded, codebooks = vector_codes.encode(_table(spark, folder, "embeddings"))
