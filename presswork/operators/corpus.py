@@ -57,3 +57,12 @@ def compose_content(corpus: DataFrame) -> DataFrame:
 def topic_corpus(corpus: DataFrame) -> DataFrame:
     """Topic-modelling corpus: rows with a body, keeping the search doc ids."""
     return corpus.filter(F.col("full_text").isNotNull()).select("doc_id", "headline", "url", "full_text")
+
+
+def dated_corpora(snapshots: DataFrame) -> DataFrame:
+    """The topic corpus of every snapshot date: (snapshot_date, doc_id, url), numbered over all dates.
+
+    Within a date, ids rise as those of :func:`assign_doc_ids` do for the newest one.
+    """
+    rows = snapshots.select(*SNAPSHOT_COLUMNS).filter("passes_threshold = 1 and full_text is not null").dropDuplicates()
+    return with_dense_index(rows, [F.col("snapshot_date"), *corpus_order()], "doc_id").select("snapshot_date", "doc_id", "url")

@@ -218,6 +218,16 @@ def useful(headline_col="headline", body_col="full_text", min_chars: int = MIN_B
             & (F.length(F.col(body_col)) > min_chars))
 
 
+def article_outcome() -> F.Column:
+    """What a page with the columns of :func:`article_fields` comes to: undated, bad_date, stale, recorded or rejected."""
+    return (F.when(F.coalesce("raw", F.lit("")) == "", "undated").when(F.col("published_at").isNull(), "bad_date")
+            .when(~recent(), "stale").when(F.col("full_text").isNotNull() & useful(), "recorded").otherwise("rejected"))
+
+
+# Outcomes after which a crawl doesn't request a URL again; others may be passing faults.
+SETTLED = ("undated", "stale", "recorded")
+
+
 def filter_valid(articles: DataFrame, min_chars: int = MIN_BODY_CHARS) -> DataFrame:
     return articles.filter(F.col("full_text").isNotNull() & useful("headline", "full_text", min_chars))
 
@@ -231,16 +241,25 @@ def first_by(df: DataFrame, keys: list, order: list, keep: list, name: str = "_f
 
 
 def crawl_sections(sections: DataFrame, home_pages: DataFrame) -> DataFrame:
-    """Per crawl, each section URL once: its position on the crawl's first home page listing it."""
-    ordered = sections.join(home_pages.select("fetch_id", "fetched_at"), "fetch_id")
-    return first_by(ordered, ["crawl_id", "url"], ["fetched_at", "fetch_id", "category_pos"], ["category"]) \
-        .select("crawl_id", F.col("url").alias("section_url"), "category_pos", "category")
+    """Per crawl, each section URL once, as on the crawl's first home page that lists it.
+
+    (crawl_id, section_url, home_at, home_id, category_pos, category): when that page was fetched, its fetch_id, and
+    the section's place and name there. The three in the middle are the order in which a crawl visits its sections.
+    """
+    ordered = sections.join(home_pages.select("fetch_id", F.col("fetched_at").alias("home_at")), "fetch_id").withColumnRenamed("fetch_id", "home_id")
+    return (first_by(ordered, ["crawl_id", "url"], ["home_at", "home_id", "category_pos"], ["category"])
+            .withColumnRenamed("url", "section_url"))
 
 
 def crawl_links(sections: DataFrame, links: DataFrame) -> DataFrame:
-    """Article links of a crawl's known sections: (crawl_id, category_pos, category, link_pos, url)."""
+    """Article links of a crawl's known sections, with the section's columns and link_pos."""
     return links.join(sections, ["crawl_id", "section_url"]).select(
-        "crawl_id", "category_pos", "category", "link_pos", "url")
+        "crawl_id", "home_at", "home_id", "category_pos", "category", "link_pos", "url")
+
+
+def first_categories(links: DataFrame) -> DataFrame:
+    """(crawl_id, url, category): the section that a crawl reaches each linked article by first."""
+    return first_by(links, ["crawl_id", "url"], ["home_at", "home_id", "category_pos", "link_pos"], ["category"]).select("crawl_id", "url", "category")
 
 
 def first_success(pages: DataFrame) -> DataFrame:

@@ -115,3 +115,18 @@ def zero_hit_queries(searches: DataFrame, hits: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("requests"))
             .filter(F.col("misses") > 0)
             .withColumn("share", F.col("misses") / F.col("requests")))
+
+
+def candidate_summary(candidates: DataFrame) -> DataFrame:
+    """Requests, sum, mean, 95th percentile and maximum of ``candidates`` per (day, route).
+
+    Equal values are counted first, so the percentile is exact and costs one row per distinct value.
+    """
+    values = candidates.groupBy("day", "route", "candidates").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy("day", "route").orderBy("candidates")
+    every = Window.partitionBy("day", "route")
+    ranked = values.withColumn("covers", 100 * F.sum("n").over(upto) >= 95 * F.sum("n").over(every))
+    return ranked.groupBy("day", "route").agg(
+        F.sum("n").alias("requests"), F.sum(F.col("candidates") * F.col("n")).alias("candidates"),
+        (F.sum(F.col("candidates") * F.col("n")) / F.sum("n")).alias("mean_candidates"),
+        F.min(F.when(F.col("covers"), F.col("candidates"))).alias("p95_candidates"), F.max("candidates").alias("max_candidates"))

@@ -57,24 +57,32 @@ def top_k(scored: DataFrame, key, most: int, k_col: str = "k", score: str = "sco
 
 # ---------------------------------------------------------------- wildcards
 
+def _sequences(col, length: int) -> F.Column:
+    """The distinct sequences of ``length`` characters in a text that has as many."""
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.length(c)
+    return F.when(n >= length, F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n - length + 1, F.lit(1))),
+                                                            lambda i: F.substring(c, i, F.lit(length)))))
+
+
 def expand_patterns(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(pattern, token) for distinct lower-case wildcard patterns.
 
-    Patterns with a literal prefix of two or more characters join the
-    vocabulary on the first two characters (an equi-join, so the vocabulary
-    is never compared with every pattern). The rest go through a nested-loop
-    join, which the planner broadcasts only when its size allows.
+    A token that matches holds every literal part of the pattern. So a pattern is looked up by three characters of its longest part, or as
+    many as that has, in an index from character sequences to tokens, and only what it finds there is matched. Patterns
+    of stars alone match every token.
     """
-    pats = (patterns.select("pattern").distinct()
-            .withColumn("regex", text.wildcard_regex("pattern"))
-            .withColumn("prefix", F.substring_index("pattern", "*", 1)))
-    voc = vocabulary.select("token").withColumn("k2", F.substring("token", 1, 2))
-    long_p = pats.filter(F.length("prefix") >= 2).withColumn("k2", F.substring("prefix", 1, 2))
-    short_p = pats.filter(F.length("prefix") < 2)
-    m1 = (voc.join(long_p, "k2")
-          .filter(F.col("token").startswith(F.col("prefix")) & F.regexp_like("token", "regex")))
-    m2 = voc.join(short_p, F.regexp_like(voc["token"], short_p["regex"]))
-    return m1.select("pattern", "token").unionByName(m2.select("pattern", "token"))
+    pats = (patterns.select("pattern").distinct().withColumn("regex", text.wildcard_regex("pattern"))
+            .withColumn("part", F.reduce(F.split("pattern", r"\*"), F.lit(""), lambda a, x: F.when(F.length(x) > F.length(a), x).otherwise(a)))
+            .withColumn("seq", F.substring("part", 1, 3)))
+    voc = vocabulary.select("token")
+    found = []
+    for length in (1, 2, 3):
+        own = pats.filter(F.length("seq") == length)
+        index = voc.select("token", F.explode(_sequences("token", length)).alias("seq"))
+        found.append(own.join(index, "seq").filter(F.regexp_like("token", "regex")).select("pattern", "token"))
+    every = pats.filter("part = ''").select("pattern").join(voc)
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(every)
 
 
 def expand_wildcards(reqs: DataFrame, vocabulary: DataFrame, key: str = "request_id") -> DataFrame:
@@ -112,13 +120,29 @@ def match_wildcards(expanded: DataFrame, stems: DataFrame, postings: DataFrame,
 
 # ---------------------------------------------------------------- Boolean
 
+def first_free_ids(taken: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query, doc_id): the ``k`` smallest ids below ``n`` that a query has not ``taken``; ``queries`` has query, k and n.
+
+    The ids up to a taken one, less the taken ones before it, are free. So each gap between neighbours knows how many free ids lie before
+    it, and only gaps that hold some of the first k are spelled out, k ids at most.
+    """
+    w = Window.partitionBy("query").orderBy("doc_id")
+    ends = queries.select("query", F.col("n").alias("doc_id"))  # closes the last gap
+    gaps = (taken.join(queries.select("query"), "query", "left_semi").unionByName(ends)
+            .select("query", "doc_id", (F.coalesce(F.lag("doc_id").over(w), F.lit(-1)) + 1).alias("first"), (F.row_number().over(w) - 1).alias("taken_before"))
+            .join(queries.select("query", "k"), "query")
+            .withColumn("wanted", F.least(F.col("doc_id") - F.col("first"), F.col("k") - (F.col("first") - F.col("taken_before"))))
+            .filter("wanted > 0"))
+    return gaps.select("query", F.explode(F.sequence("first", (F.col("first") + F.col("wanted") - 1).cast("bigint"))).alias("doc_id"))
+
+
 def boolean_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
     """(request_id, valid, rank, doc_id, score) for Boolean requests.
 
     Parsing and matching run per distinct query string. A document's value
     depends only on which operands it satisfies: documents matching no
-    operand share the program's value on the empty set, so when that value
-    is true the k smallest such ids lie below k + (candidate count).
+    operand share the program's value on the empty set. When that value
+    is true, the first such ids are found between those of the others.
     """
     reqs = reqs.select("request_id", "query", "top_k")
     queries = (reqs.groupBy("query").agg(F.max("top_k").alias("k"))
@@ -140,15 +164,8 @@ def boolean_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
     matched = (cand.join(valid_q.select("query", "program"), "query")
                .filter(boolean.evaluate("program", "trues"))
                .select("query", "doc_id"))
-    n_cand = cand.groupBy("query").agg(F.count(F.lit(1)).alias("c"))
-    fill_q = (valid_q.filter(boolean.evaluate("program", F.array().cast("array<int>")))
-              .join(n_cand, "query", "left")
-              .withColumn("n", idx.n_docs.select("n").scalar()))
-    upper = F.least(F.col("n"), F.col("k") + F.coalesce("c", F.lit(0)))
-    fill = (fill_q.filter(upper > 0)
-            .select("query", F.explode(F.sequence(F.lit(0).cast("bigint"), (upper - 1).cast("bigint")))
-                    .alias("doc_id"))
-            .join(cand.select("query", "doc_id"), ["query", "doc_id"], "left_anti"))
+    open_q = valid_q.filter(boolean.evaluate("program", F.array().cast("array<int>"))).withColumn("n", idx.n_docs.select("n").scalar())
+    fill = first_free_ids(cand.select("query", "doc_id"), open_q.select("query", "k", "n"))
     hits = (top_k(matched.unionByName(fill).join(valid_q.select("query", "k"), "query"),
                   "query", largest_k(reqs), ascending_ids=True)
             .select("query", F.col("rank").alias("qrank"), "doc_id"))
@@ -240,27 +257,29 @@ def expanded_tokens(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
             .select("query", F.col("word_pos").cast("int"), F.col("sub").cast("int"), "token"))
 
 
-def query_weights(queries: DataFrame, idx: ix.SearchIndex) -> DataFrame:
-    """(query, term, qw): each query's expanded text weighted like a document with the corpus idf.
+def query_terms(queries: DataFrame, idx: ix.SearchIndex) -> DataFrame:
+    """(query, term, tf, df): the 1- to 3-grams of each query's expanded text that the corpus knows.
 
-    Consecutive stems come from balanced ordered scans over the token rows;
-    n-grams unknown to the corpus are dropped before normalising.
+    Queries are short, so their n-grams come from a plain window. Only a wildcard makes a long one, of
+    the vocabulary's size at most, which the window's sort can spill.
     """
-    from presswork.functions.sequence import next_values
     toks = expanded_tokens(queries, idx.vocabulary)
     stems = toks.select("token").distinct().withColumn("stem", stem_col("token"))
-    stemmed = toks.join(stems, "token")
-    order = ["word_pos", "sub", "token"]
-    ahead = next_values(stemmed, ["query"], order, ["stem"], "n1_")
-    ahead = next_values(ahead, ["query"], order, ["n1_stem"], "n2_")
-    grams = F.array(
-        F.struct(F.col("stem").alias("term")),
-        F.when(F.col("n1_stem").isNotNull(), F.struct(F.concat_ws(" ", "stem", "n1_stem").alias("term"))),
-        F.when(F.col("n2_n1_stem").isNotNull(),
-               F.struct(F.concat_ws(" ", "stem", "n1_stem", "n2_n1_stem").alias("term"))))
-    counts = (ahead.select("query", F.explode(grams).alias("g")).filter(F.col("g").isNotNull())
-              .groupBy("query", F.col("g.term").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
-              .join(idx.idf.select("term"), "term", "left_semi"))
+    w = Window.partitionBy("query").orderBy("word_pos", "sub", "token")
+    ahead = toks.join(stems, "token").select("query", "stem", *[F.lead("stem", i).over(w).alias(f"next{i}") for i in (1, 2)])
+    grams = F.array("stem", F.when(F.col("next1").isNotNull(), F.concat_ws(" ", "stem", "next1")),
+                    F.when(F.col("next2").isNotNull(), F.concat_ws(" ", "stem", "next1", "next2")))
+    return (ahead.select("query", F.explode(grams).alias("term")).filter("term is not null")
+            .groupBy("query", "term").agg(F.count(F.lit(1)).alias("tf"))
+            .join(idx.idf.select("term", "df"), "term"))
+
+
+def query_weights(queries: DataFrame, idx: ix.SearchIndex) -> DataFrame:
+    """(query, term, qw): each query's expanded text weighted like a document with the corpus idf.
+
+    N-grams unknown to the corpus are dropped before normalising.
+    """
+    counts = query_terms(queries, idx).drop("df")
     return ix.tfidf_weights(counts, idx.idf, key="query").select("query", "term", F.col("weight").alias("qw"))
 
 
@@ -284,6 +303,33 @@ def tfidf_search(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
             .select("request_id", F.col("qrank").cast("int").alias("rank"), "doc_id", "score"))
 
 
+# ---------------------------------------------------------------- candidates
+
+def candidate_rows(reqs: DataFrame, idx: ix.SearchIndex, query_vectors: DataFrame) -> DataFrame:
+    """(request_id, route, candidates): how many index rows could bear on each request of ``reqs`` (request_id, query, mode).
+
+    Those are the weight rows of a TF-IDF query's terms, the postings of a Boolean query's stems (0 if it is invalid), and all document vectors for
+    a semantic request that has a vector. A term's rows are as many as its documents, so counts
+    are added up and no candidate is listed. Each distinct query is counted once.
+    """
+    routed = reqs.select("request_id", "query", route_of("mode").alias("route"))
+    df = idx.idf.select("term", "df")
+    tfidf = query_terms(routed.filter("route = 'tfidf'"), idx).groupBy("query").agg(F.sum("df").alias("n"))
+    parsed = (routed.filter("route = 'boolean'").select("query").distinct().withColumn("p", boolean.parse_col("query"))
+              .filter("p.valid").select("query", F.explode("p.operands").alias("o")).select("query", "o.word", "o.wild"))
+    plain = parsed.filter("not wild")
+    wild = parsed.filter("wild").select("query", F.lower("word").alias("pattern")).distinct()
+    stems = (plain.join(stem_words(plain), "word").select("query", F.col("stem").alias("term"))
+             .unionByName(wild.join(expand_patterns(wild, idx.vocabulary), "pattern").join(idx.stems, "token").select("query", F.col("stem").alias("term"))))
+    matched = stems.distinct().join(df, "term").groupBy("query").agg(F.sum("df").alias("n"))
+    by_query = tfidf.withColumn("route", F.lit("tfidf")).unionByName(matched.withColumn("route", F.lit("boolean")))
+    n_vectors = idx.vectors.agg(F.count(F.lit(1))).scalar() if idx.vectors is not None else F.lit(0)
+    semantic = (routed.filter("route = 'semantic'").join(query_vectors.select("request_id", F.lit(True).alias("has_vector")).distinct(), "request_id", "left")
+                .select("request_id", "route", F.when(F.col("has_vector"), n_vectors).otherwise(0).cast("bigint").alias("candidates")))
+    return (routed.filter("route != 'semantic'").join(by_query, ["query", "route"], "left")
+            .select("request_id", "route", F.coalesce("n", F.lit(0)).cast("bigint").alias("candidates"))).unionByName(semantic)
+
+
 # ---------------------------------------------------------------- semantic
 
 def dot(a, b) -> F.Column:

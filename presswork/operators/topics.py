@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from presswork.functions import text
 from presswork.functions.ids import with_dense_index
+from presswork.operators.neighbours import block_pair_topk, top_k_neighbours
 
 TOPIC_MODEL = "enc-topic-v1"
 MIN_TOPIC_SIZE = 5
@@ -96,22 +97,89 @@ def number_components(members: DataFrame, min_size: int = MIN_TOPIC_SIZE) -> Dat
         "component", F.col("topic_id").cast("int"))
 
 
-def cluster_topics(knn: DataFrame, checkpoint_dir: str, k: int = NEIGHBOURS,
-                   min_sim: float = MIN_CORE_SIMILARITY, min_size: int = MIN_TOPIC_SIZE) -> DataFrame:
-    """(doc_id, topic_id) for every document of the graph; outliers are -1."""
+def number_dated_components(members: DataFrame, min_size: int = MIN_TOPIC_SIZE) -> DataFrame:
+    """(component, topic_id) as :func:`number_components`, but numbered from 0 on every snapshot_date of ``members``."""
+    sizes = members.groupBy("snapshot_date", "component").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_size)
+    numbered = with_dense_index(sizes, [F.col("snapshot_date"), F.col("size").desc(), F.col("component").asc()], "n")
+    first = numbered.groupBy("snapshot_date").agg(F.min("n").alias("first_n"))  # one row per date
+    return numbered.join(first, "snapshot_date").select("component", (F.col("n") - F.col("first_n")).cast("int").alias("topic_id"))
+
+
+def core_components(knn: DataFrame, checkpoint_dir: str, k: int = NEIGHBOURS, min_sim: float = MIN_CORE_SIMILARITY) -> DataFrame:
+    """(doc_id, component) of every core document: what linked core documents connect."""
     spark = knn.sparkSession
-    docs = knn.select("doc_id").distinct()
     core = core_documents(knn, k, min_sim)
     # The graph is read in every round: store the core links once.
     core_links(knn, core).write.mode("overwrite").parquet(f"{checkpoint_dir}/links")
     core.write.mode("overwrite").parquet(f"{checkpoint_dir}/core")
-    comps = connected_components(spark.read.parquet(f"{checkpoint_dir}/core"),
-                                 spark.read.parquet(f"{checkpoint_dir}/links"), checkpoint_dir)
+    return connected_components(spark.read.parquet(f"{checkpoint_dir}/core"),
+                                spark.read.parquet(f"{checkpoint_dir}/links"), checkpoint_dir)
+
+
+def cluster_topics(knn: DataFrame, checkpoint_dir: str, k: int = NEIGHBOURS,
+                   min_sim: float = MIN_CORE_SIMILARITY, min_size: int = MIN_TOPIC_SIZE) -> DataFrame:
+    """(doc_id, topic_id) for every document of the graph; outliers are -1."""
+    docs = knn.select("doc_id").distinct()
+    comps = core_components(knn, checkpoint_dir, k, min_sim)
     numbered = comps.join(number_components(comps, min_size), "component", "left")
     return (docs.join(numbered.select("doc_id", "topic_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("topic_id", F.lit(-1)).cast("int").alias("topic_id")))
 
 
+def dated_topics(docs: DataFrame, vectors: DataFrame, path: str) -> DataFrame:
+    """(snapshot_date, url, topic_id): the topics of every snapshot date, clustered by itself.
+
+    ``docs`` has snapshot_date, doc_id (unique over all dates) and url; ``vectors`` are topic vectors by date. Neighbours are only
+    sought within a date, so one graph holds the clusters of all dates, and the number of dates adds no jobs. An article with
+    several documents on a date has the topic of the first. Articles without a vector are left out.
+    """
+    spark = docs.sparkSession
+    latest = vectors.groupBy("snapshot_date", "url").agg(F.max(F.struct("made_at", "vector_id", "embedding")).alias("v"))
+    placed = docs.join(latest, ["snapshot_date", "url"]).select("snapshot_date", "doc_id", F.col("v.embedding").alias("embedding"))
+    placed.write.parquet(f"{path}/vectors")
+    placed = spark.read.parquet(f"{path}/vectors")
+    top_k_neighbours(block_pair_topk(placed, placed, NEIGHBOURS, ["snapshot_date"]), NEIGHBOURS).write.parquet(f"{path}/knn")
+    knn = spark.read.parquet(f"{path}/knn")
+    comps = core_components(knn, f"{path}/components").join(docs.select("doc_id", "snapshot_date"), "doc_id")
+    numbered = comps.join(number_dated_components(comps), "component").select("doc_id", "topic_id")
+    clustered = docs.join(knn.select("doc_id").distinct(), "doc_id", "left_semi").join(numbered, "doc_id", "left")
+    return (clustered.groupBy("snapshot_date", "url").agg(F.min_by(F.coalesce("topic_id", F.lit(-1)), "doc_id").alias("topic_id")))
+
+
+def topic_stability(topics: DataFrame, dates: DataFrame) -> DataFrame:
+    """How much of each topic stays together from one date to the next.
+
+    ``topics`` is the result of :func:`dated_topics`, ``dates`` has every snapshot_date. Returns snapshot_date, topic_id, next_date, articles (of the
+    topic), kept (of these, clustered on next_date too), together (the most kept articles in one topic of next_date) and share
+    (together / kept, or null). Outliers form no topic; the last date has no rows.
+    """
+    following = dates.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next_date")).filter("next_date is not null")  # one row per date
+    now = topics.filter("topic_id != -1").join(following, "snapshot_date")
+    then = topics.select(F.col("snapshot_date").alias("next_date"), "url", F.col("topic_id").alias("next_topic"))
+    moves = now.join(then, ["next_date", "url"], "left").groupBy("snapshot_date", "next_date", "topic_id", "next_topic").agg(F.count(F.lit(1)).alias("n"))
+    kept = F.coalesce(F.sum(F.when(F.col("next_topic").isNotNull(), F.col("n"))), F.lit(0))
+    together = F.coalesce(F.max(F.when(F.col("next_topic") != -1, F.col("n"))), F.lit(0))
+    return (moves.groupBy("snapshot_date", "topic_id", "next_date").agg(F.sum("n").alias("articles"), kept.alias("kept"), together.alias("together"))
+            .withColumn("share", F.try_divide(F.col("together").cast("double"), F.col("kept").cast("double"))))
+
+
+def topic_demand(articles: DataFrame, hits: DataFrame) -> DataFrame:
+    """(topic_id, articles, requests, hits, first_hits, demand) from ``articles`` (url, topic_id) and search ``hits`` (request_id, url, rank).
+
+    Hits are added up per URL and request first, so that a trending query's are few when topics are joined.
+    """
+    sizes = articles.groupBy("topic_id").agg(F.count(F.lit(1)).alias("articles"))
+    per_request = (hits.groupBy("request_id", "url").agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("rank") == 1).cast("bigint")).alias("first"))
+                   .join(articles, "url").groupBy("topic_id", "request_id").agg(F.sum("n").alias("n"), F.sum("first").alias("first")))
+    found = per_request.groupBy("topic_id").agg(F.count(F.lit(1)).alias("requests"), F.sum("n").alias("hits"), F.sum("first").alias("first_hits"))
+    table = sizes.join(found, "topic_id", "left").na.fill(0)
+    totals = table.agg(F.sum("hits").cast("double").alias("h"), F.sum("articles").cast("double").alias("a"))
+    share = F.try_divide(F.col("hits").cast("double"), totals.select("h").scalar())
+    return table.select("topic_id", "articles", "requests", "hits", "first_hits",
+                        (share / (F.col("articles") / totals.select("a").scalar())).alias("demand"))
+
+
 def project_2d(vectors: DataFrame, seed: int = 42) -> DataFrame:
     """(doc_id, x, y): the two principal components of the embeddings (distributed PCA)."""
     from pyspark.ml.feature import PCA

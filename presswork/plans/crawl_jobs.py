@@ -85,27 +85,24 @@ def crawl_structure(pages: DataFrame) -> DataFrame:
 
 
 def recorded_articles(pages: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every link occurrence whose URL's first successful fetch makes an article.
+    """Every (crawl_id, url) whose first successful fetch makes an article, linked or not.
 
     The fetch used is the URL's first status-200 attempt in the crawl; it must
     be dated, recent at its fetch time, have a content container and pass the
     headline and length checks. Sentiment and gate come from chunk ratings.
     """
-    links = crawl_structure(pages)
-    first = ex.first_success(pages).select("crawl_id", "url", "fetch_id")
-    arts = (ex.article_fields(_articles(pages.join(first.select("fetch_id"), "fetch_id", "left_semi")))
-            .filter(F.col("published_at").isNotNull())
-            .filter(ex.recent("fetched_at", "published_at"))
-            .filter(F.col("full_text").isNotNull())
-            .filter(ex.useful("headline", "full_text")))
+    first = ex.first_success(pages).select("fetch_id")
+    arts = (ex.article_fields(_articles(pages.join(first, "fetch_id", "left_semi")))
+            .filter(ex.article_outcome() == "recorded"))
     sent = se.document_sentiment(arts.select("fetch_id"), ratings)
-    arts = arts.join(sent, "fetch_id").withColumn("passes_threshold", se.gate("sentiment"))
-    return links.join(arts, ["crawl_id", "url"])
+    return arts.join(sent, "fetch_id").withColumn("passes_threshold", se.gate("sentiment"))
 
 
 def dedup_by_url(spark: SparkSession, base: str) -> DataFrame:
-    """One recorded article per (crawl_id, url): the first reached in crawl order."""
-    rec = recorded_articles(_pages(spark, base), read_table(spark, base, "chunk_ratings"))
+    """One recorded article per (crawl_id, url): the one at the highest place of a section page."""
+    pages = _pages(spark, base)
+    recorded = recorded_articles(pages, read_table(spark, base, "chunk_ratings")).select("crawl_id", "url", "fetch_id")
+    rec = crawl_structure(pages).join(recorded, ["crawl_id", "url"])
     return ex.dedup_by_url(rec).select("crawl_id", "url", "fetch_id", "category", "category_pos", "link_pos")
 
 
@@ -115,12 +112,9 @@ def crawl_dates(pages: DataFrame) -> DataFrame:
 
 
 def articles_of(pages: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The seven-field article records of every crawl, one per (crawl_id, url)."""
-    rec = recorded_articles(pages, ratings)
-    first = ex.dedup_by_url(rec).select("crawl_id", "url", "fetch_id", "category")
-    fields = rec.select("crawl_id", "url", "fetch_id", "published_at", "headline", "full_text",
-                        "sentiment", "passes_threshold").dropDuplicates(["crawl_id", "url", "fetch_id"])
-    return (first.join(fields, ["crawl_id", "url", "fetch_id"])
+    """The seven-field article records of every crawl, one per linked (crawl_id, url)."""
+    return (recorded_articles(pages, ratings)
+            .join(ex.first_categories(crawl_structure(pages)), ["crawl_id", "url"])
             .join(crawl_dates(pages), "crawl_id")
             .select(*ARTICLE_COLUMNS))
 
@@ -142,23 +136,17 @@ def build_articles(spark: SparkSession, base: str, path: str | None = None) -> D
 def unseen_urls(spark: SparkSession, base: str) -> DataFrame:
     """Per crawl, linked URLs still needing a fetch when linked, with how often that happened.
 
-    A URL is settled ("seen") at its first status-200 attempt that is undated,
-    stale, or recorded. Link occurrences are ranked in crawl order and attempts
-    by time; the k-th occurrence leads to the k-th attempt, so the occurrences
-    before the URL is seen are the first k (all of them if it never is). Only
-    aggregates and a many-to-one join are used: a URL linked everywhere never
-    sends its rows to one task.
+    An attempt settles a URL when its page is undated, stale or recorded. A failure, an
+    unreadable time or a page without a usable article may pass, so these don't. The k-th link to a URL leads to
+    its k-th attempt by time, so the links before the URL is settled are the first k
+    (all of them if it never is). Only aggregates and a many-to-one join are
+    used: a URL linked everywhere never sends its rows to one task.
     """
     pages = _pages(spark, base)
-    home = pages.filter(ex.is_home("url"))
-    sections = ex.crawl_sections(ex.discover_sections(ex.read_pages(home)), home)
-    links = ex.extract_article_links(_sections(pages))
-    occurrences = (links.join(sections, ["crawl_id", "section_url"], "left")
+    occurrences = (ex.extract_article_links(_sections(pages))
                    .groupBy("crawl_id", "url").agg(F.count(F.lit(1)).alias("n_links")))
-    fields = ex.article_fields(_articles(pages))
-    settles = (F.col("published_at").isNull() | ~ex.recent("fetched_at", "published_at")
-               | (F.col("full_text").isNotNull() & ex.useful("headline", "full_text")))
-    seen_at = ex.first_by(fields.filter(settles), ["crawl_id", "url"], ["fetched_at", "fetch_id"], [])
+    settling = ex.article_fields(_articles(pages)).filter(ex.article_outcome().isin(*ex.SETTLED))
+    seen_at = ex.first_by(settling, ["crawl_id", "url"], ["fetched_at", "fetch_id"], [])
     attempts = pages.filter(ex.is_article("url")).select("crawl_id", "url", "fetched_at", "fetch_id")
     k = (attempts.join(seen_at.withColumnRenamed("fetched_at", "s_at").withColumnRenamed("fetch_id", "s_id"),
                        ["crawl_id", "url"])

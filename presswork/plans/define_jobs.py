@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.functions import text
 from presswork.operators import rag
 from presswork.operators import search as se
-from presswork.plans.search_jobs import search_index
+from presswork.plans.search_jobs import routed_hits, search_index
 from presswork.session import materialize
 from presswork.sources.tables import read_table
 
@@ -66,6 +67,25 @@ def define_terms(spark: SparkSession, base: str, client=rag.template_client) ->
         "request_id", "term", "route", rag.final_definition("response").alias("definition"), "error")
 
 
+def define_searches(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
+    """Define every searched term from the three best articles that its user's own search mode finds.
+
+    Searches without a term are left out. A failed or empty answer gives a fallback text.
+    """
+    idx = search_index(spark, base)
+    term = text.strip(F.coalesce("query", F.lit("")))
+    reqs = materialize(se.search_requests(read_table(spark, base, "search_requests")).filter(term != "")
+                       .select("request_id", term.alias("query"), "mode", F.lit(rag.CONTEXT_HITS).alias("top_k")))
+    hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
+    found = rag.build_context(reqs.withColumnRenamed("query", "term"), hits, idx.docs)
+    prompts = rag.route_prompts(found, read_table(spark, base, "prompt_templates"))
+    answers = rag.generate(prompts, client).select(
+        "request_id", "term", F.col("route").alias("prompt_route"), "messages", rag.final_definition("response").alias("definition"), "error")
+    sources = found.select("request_id", "n_items").join(reqs.select("request_id", se.route_of("mode").alias("search_route")), "request_id")
+    return answers.join(sources, "request_id").select(
+        "request_id", "term", "search_route", "n_items", "prompt_route", "messages", "definition", "error")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f}\x{85}\p{Z}]"

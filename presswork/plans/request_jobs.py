@@ -45,10 +45,20 @@ def query_mode_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def zero_hit_queries(spark: SparkSession, base: str) -> DataFrame:
     """Normalised queries whose routed search returned no hits, with their miss share."""
-    from presswork.plans.search_jobs import routed_search
-    hits = routed_search(spark, base)
+    from presswork.plans.search_jobs import routed_hits, search_index
     searches = _requests(spark, base).filter(F.col("endpoint") == "search")
-    return rq.zero_hit_queries(searches, hits)
+    reqs = materialize(searches.select("request_id", F.coalesce("query", F.lit("")).alias("query"), "mode", "top_k"))
+    hits = routed_hits(reqs, search_index(spark, base), read_table(spark, base, "query_vectors"))
+    return rq.zero_hit_queries(reqs, hits)
+
+
+def search_latency_by_mode(spark: SparkSession, base: str) -> DataFrame:
+    """How many index rows the requests of each day and route could touch: total, mean, 95th percentile and maximum."""
+    from presswork.operators.search import candidate_rows
+    from presswork.plans.search_jobs import search_index
+    reqs = materialize(_requests(spark, base).select("request_id", F.to_date("requested_at").alias("day"), F.coalesce("query", F.lit("")).alias("query"), "mode"))
+    counted = candidate_rows(reqs, search_index(spark, base), read_table(spark, base, "query_vectors"))
+    return rq.candidate_summary(counted.join(reqs.select("request_id", "day"), "request_id"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -91,6 +91,29 @@ def model_topics(spark: SparkSession, base: str, path: str | None = None, client
                      path, client, approximate)
 
 
+def _dated_topics(spark, base, snapshots):
+    return tp.dated_topics(cp.dated_corpora(snapshots), read_table(spark, base, "topic_vectors"), scratch_path(spark, "dated-topics"))
+
+
+def topic_stability(spark: SparkSession, base: str) -> DataFrame:
+    """For every topic of every snapshot date, how many of its articles share a topic again on the next date."""
+    snapshots = read_table(spark, base, "article_snapshots")
+    return tp.topic_stability(_dated_topics(spark, base, snapshots), snapshots)
+
+
+def topic_demand(spark: SparkSession, base: str) -> DataFrame:
+    """What readers search for against what the desk publishes: articles, search hits and their ratio per topic.
+
+    Topics are those of the newest snapshot; its articles without one count under -1. ``demand`` is the topic's
+    share of all hits over its share of all articles, null when there are no hits.
+    """
+    from presswork.plans.search_jobs import routed_search
+    latest = cp.latest_snapshot(read_table(spark, base, "article_snapshots"))
+    found = _dated_topics(spark, base, latest).select("url", "topic_id")
+    articles = latest.select("url").distinct().join(found, "url", "left").select("url", F.coalesce("topic_id", F.lit(-1)).alias("topic_id"))
+    return tp.topic_demand(articles, routed_search(spark, base))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _corpus_sql() -> str:

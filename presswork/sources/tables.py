@@ -42,6 +42,14 @@ ARTICLE_VECTORS = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 
+TOPIC_VECTORS = T.StructType([
+    T.StructField("vector_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("made_at", T.TimestampNTZType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
 SEARCH_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("session_id", T.LongType()),
@@ -78,6 +86,7 @@ SCHEMAS = {
     "chunk_ratings": CHUNK_RATINGS,
     "article_snapshots": ARTICLE_SNAPSHOTS,
     "article_vectors": ARTICLE_VECTORS,
+    "topic_vectors": TOPIC_VECTORS,
     "search_requests": SEARCH_REQUESTS,
     "query_vectors": QUERY_VECTORS,
     "context_notes": CONTEXT_NOTES,
