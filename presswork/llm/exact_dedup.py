@@ -15,18 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.common import ascii_lower, stored, texts
+from presswork.sources.tables import table_exists
 
 
 class DigestIndex:
     """The digests of all texts seen so far, and the document that stands for each.
 
     ``path`` is a folder that driver and executors share. An index that
-    exists there is reopened; ``buckets`` must then be as it was.
+    exists there is reopened with the number of buckets that it was made with, which is kept beside
+    it; ``buckets`` is for new ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not table_exists(spark, f"{path}-buckets"):
+            n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.range(1).select(F.lit(n).alias("buckets")).write.parquet(f"{path}-buckets")
+        self.buckets = spark.read.parquet(f"{path}-buckets").first()["buckets"]
         self.table = f"digests_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet
                       CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
@@ -67,9 +72,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs`` that stay, once each, with all their columns."""
-    kept = deduplicate(docs, index).filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows_of_id"))
-    kept = stored(kept, "kept")
-    once = docs.join(kept.filter("rows_of_id = 1"), "doc_id", "left_semi").select(*docs.columns)
-    repeated = docs.join(kept.filter("rows_of_id > 1"), "doc_id", "left_semi").select(*docs.columns)
-    return once.unionByName(repeated.dropDuplicates(["doc_id"]))
+    """The rows of ``docs`` that stay, once each, with all their columns.
+
+    Different texts under one doc_id are different rows, which stay or go each by itself. Rows without a doc_id go.
+    """
+    decided = stored(deduplicate(docs, index).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows_of_id"), F.max("kept").alias("some_kept"),
+                                                                   F.collect_set(F.when(F.col("kept"), F.col("text_sha256"))).alias("kept_texts"))
+                     .filter("some_kept").select("doc_id", "rows_of_id", "kept_texts"), "kept")
+    once = docs.join(decided.filter("rows_of_id = 1"), "doc_id", "left_semi").select(*docs.columns)
+    # Few ids repeat; only their rows are hashed again.
+    several = decided.filter("rows_of_id > 1").select(F.col("doc_id").alias("_id"), F.explode("kept_texts").alias("_text"))
+    repeated = docs.join(several.select("_id").distinct(), F.col("doc_id") == F.col("_id"), "left_semi").withColumn(
+        "_digest", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
+    kept = repeated.join(several, (F.col("doc_id") == F.col("_id")) & (F.col("_digest") == F.col("_text")), "left_semi")
+    return once.unionByName(kept.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))

@@ -9,12 +9,12 @@ similar centroid wins, unless the text is too far from all of them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ WIDTH = 4096            # hashed n-grams
 PER_LANGUAGE = 400      # about so many sample documents of each language
 CENTROIDS = 4           # per language
 UNKNOWN = "und"
-has_letter = re.compile(r"[^\W\d_]").search
+has_letter = regex.compile(r"\p{L}").search
 # White space instead of all ASCII characters but letters; bytes of other scripts stay.
 LETTERS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -65,8 +65,8 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``per_language`` documents of every language in ``labelled`` (doc_id, text, lang).
 
-    Rows without a language or without a letter are ignored. Raises a
-    ValueError when none is left. The rejection limit is a quarter of the lowest
+    Rows without a language or without a letter are ignored; when none is left, the model
+    knows no language and accepts no text. The rejection limit is a quarter of the lowest
     similarity that a sample document has to its own language, so that very short texts stay.
     """
 
@@ -78,7 +78,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     rows = (labelled_sample(labelled.select("doc_id", "text", "lang"), "lang", per_language)
             .mapInPandas(run, "doc_id bigint, lang string, vector binary").collect())
     if not rows:
-        raise ValueError("no labelled document to learn a language from")
+        return LanguageModel([UNKNOWN], np.zeros((1, WIDTH), np.float32), np.ones(WIDTH, np.float32), 1.0)
     rows.sort(key=lambda r: (r["lang"], r["doc_id"]))
     found = np.array([np.frombuffer(r["vector"], "<f4") for r in rows])
     lang = np.array([r["lang"] for r in rows])

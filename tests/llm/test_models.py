@@ -39,9 +39,16 @@ def test_languages_of_held_out_documents(spark, documents, languages, clashing):
     assert language.identify(documents({}), model).count() == 0
 
 
-def test_no_language_to_learn_is_an_error(documents):
-    with pytest.raises(ValueError):
-        language.train(documents({1: "text"}, lang=None))
+def test_without_a_language_to_learn_none_is_known(documents):
+    docs = documents({1: "some words", 2: "12 ½", 3: None})
+    for labelled in (documents({}), documents({1: "12 ½ ² 3", 2: None, 3: ""}), documents({1: "unlabelled"}, lang=None)):
+        got = language.identify(docs, language.train(labelled)).collect()
+        assert {(r.lang_pred, r.score, r.accepted) for r in got} == {("und", 0.0, False)} and len(got) == 3
+
+
+def test_digits_of_any_kind_are_no_letters(languages, documents):
+    got = {r.doc_id: r.lang_pred for r in language.identify(documents({1: "12 ½", 2: "² 3", 3: "_", 4: "Ⅷ", 5: "ß"}), language.train(languages, per_language=20)).collect()}
+    assert [i for i, lang in got.items() if lang == "und"] == [1, 2, 3, 4]
 
 
 def test_quality_of_held_out_documents(spark, documents):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import Counter
@@ -30,6 +31,14 @@ def test_words_are_encoded_as_by_the_library(tokenizer):
         assert encoder(tokenizer).encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), text
 
 
+def test_a_tokenizer_with_other_rules_gets_whole_texts(tokenizer):
+    other = os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json")
+    library = Tokenizer.from_file(other)
+    assert encoder(tokenizer).words is not None and encoder(other).words is None
+    for text in ("Two  words.", "it's 12", "É\n\nx"):
+        assert encoder(other).encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 # ---------------------------------------------------------------- packing
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
