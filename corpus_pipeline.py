@@ -18,10 +18,10 @@ from presswork.session import scratch_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; if none has a label, all stay."""
-    labelled = docs.filter("lang is not null and text is not null")
-    if labelled.isEmpty():
+    model = language.train(docs)
+    if model.languages == [language.UNKNOWN]:
         return docs
-    return keep_documents(docs, language.identify(docs, language.train(labelled)).filter("accepted"))
+    return keep_documents(docs, language.identify(docs, model).filter("accepted"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
