@@ -81,6 +81,15 @@ def day_versions(snapshots: DataFrame) -> DataFrame:
                     F.array("snapshot_date").alias("seen_dates")))
 
 
+def latest_versions(snapshots: DataFrame) -> DataFrame:
+    """One row per url over several dates, shaped like the master table: the newest date's version and all dates seen."""
+    fields = [c for c in MASTER_COLUMNS if c not in ("url", "first_seen", "last_seen", "times_seen", "seen_dates")]
+    per_url = day_versions(snapshots).groupBy("url").agg(
+        F.max(F.struct("last_seen", *fields)).alias("v"), F.min("first_seen").alias("first_seen"),
+        F.count(F.lit(1)).alias("times_seen"), F.array_sort(F.collect_set("last_seen")).alias("seen_dates"))
+    return per_url.select("url", *[f"v.{c}" for c in fields], "first_seen", "v.last_seen", "times_seen", "seen_dates")
+
+
 def merge_into_master(master: DataFrame, day: DataFrame) -> DataFrame:
     """Merge one date's versions into the master by url.
 

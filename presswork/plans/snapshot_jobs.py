@@ -12,6 +12,7 @@ from presswork.operators import corpus as cp
 from presswork.operators import sentiment as se
 from presswork.operators import snapshots as sn
 from presswork.session import scratch_path
+from presswork.sources.article_master import ArticleMaster
 from presswork.sources.tables import read_table
 
 
@@ -37,25 +38,13 @@ def retain_snapshots(spark: SparkSession, base: str, as_of=None, days: int = 1)
 
 
 def upsert_article_master(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Merge the snapshot dates, oldest first, into one article table keyed by url.
+    """Merge the snapshot dates into one article table keyed by url, stored under ``path``.
 
-    Each merge is written to the shared folder and read back, which keeps
-    the plan short and lets a failed run resume from the last written date.
-    The list of dates is one value per day, the only thing brought to the driver.
+    A store that exists is added to: only dates that it does not hold yet are read and merged, all in one pass.
     """
-    path = path or scratch_path(spark, "article-master")
-    snaps = _snapshots(spark, base)
-    dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    master = None
-    for i, d in enumerate(dates):
-        day = sn.day_versions(snaps.filter(F.col("snapshot_date") == F.lit(d)))
-        master = day if master is None else sn.merge_into_master(master, day)
-        out = f"{path}/v{i:05d}"
-        master.write.mode("overwrite").parquet(out)
-        master = spark.read.parquet(out)
-    if master is None:
-        master = sn.day_versions(snaps)
-    return master.select(*[c for c in sn.MASTER_COLUMNS if c != "seen_dates"])
+    master = ArticleMaster(spark, path or scratch_path(spark, "article-master"))
+    master.merge(_snapshots(spark, base))
+    return master.rows().select(*[c for c in sn.MASTER_COLUMNS if c != "seen_dates"])
 
 
 def split_by_gate(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from presswork.operators import snapshots as sn
 from presswork.sources.snapshots import read_catalog, read_snapshot, write_catalog, write_snapshot
 from presswork.sources.tables import ARTICLE_SNAPSHOTS, SCHEMAS
+from presswork.sources.article_master import ArticleMaster
 from presswork.streaming import ingest
 
 
@@ -57,6 +58,23 @@ def test_master_merge_replay_changes_nothing(spark):
     assert rows(m) == rows(again) == [("u1", "B", 1, 2, 2), ("u2", "News", 2, 2, 1)]
 
 
+def test_a_stored_master_merges_each_date_once(spark, scratch, capsys):
+    rows = [_row(d, f"u{i}", 1, cat=f"day {d}") for d in range(1, 8) for i in range(12) if (i + d) % 3 or i == 5]
+    late, first, rest = (_snap(spark, [r for r in rows if r[0].day in days]) for days in ((2,), (1, 3, 4), (5, 6, 7)))
+    master = ArticleMaster(spark, f"{scratch}/master", buckets=4)
+    assert master.rows().count() == 0
+    merged = [master.merge(first), master.merge(first.unionByName(rest)), master.merge(late), master.merge(first), master.merge(_snap(spark, rows))]
+    assert merged == [3, 3, 1, 0, 0] and master.merges().select("version").distinct().count() == 3
+    again = ArticleMaster(spark, f"{scratch}/master", buckets=7)  # opened with another setting
+    got = {r.url: (r.category, r.first_seen.day, r.last_seen.day, r.times_seen) for r in again.rows().collect()}
+    days = {u: sorted(r[0].day for r in rows if r[5] == u) for u in {r[5] for r in rows}}
+    assert got == {u: (f"day {d[-1]}", d[0], d[-1], len(d)) for u, d in days.items()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sn.merge_into_master(again.rows(), sn.latest_versions(late)).explain("formatted")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in capsys.readouterr().out  # the stored table is not shuffled
+
+
 def _write_requests(folder, rows, name):
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([("request_id", pa.int64()), ("session_id", pa.int64()), ("requested_at", pa.timestamp("us")),
