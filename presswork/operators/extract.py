@@ -240,14 +240,19 @@ def first_by(df: DataFrame, keys: list, order: list, keep: list, name: str = "_f
     return agg.select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in list(order) + list(keep)])
 
 
-def crawl_sections(sections: DataFrame, home_pages: DataFrame) -> DataFrame:
+def listed_sections(sections: DataFrame, home_pages: DataFrame) -> DataFrame:
+    """Discovered sections with when their home page was fetched (home_at) and its fetch_id (home_id)."""
+    return (sections.join(home_pages.select("fetch_id", F.col("fetched_at").alias("home_at")), "fetch_id")
+            .select("crawl_id", "url", "home_at", F.col("fetch_id").alias("home_id"), "category_pos", "category"))
+
+
+def crawl_sections(listed: DataFrame) -> DataFrame:
     """Per crawl, each section URL once, as on the crawl's first home page that lists it.
 
-    (crawl_id, section_url, home_at, home_id, category_pos, category): when that page was fetched, its fetch_id, and
-    the section's place and name there. The three in the middle are the order in which a crawl visits its sections.
+    (crawl_id, section_url, home_at, home_id, category_pos, category); the three in the middle are the order in
+    which a crawl visits its sections.
     """
-    ordered = sections.join(home_pages.select("fetch_id", F.col("fetched_at").alias("home_at")), "fetch_id").withColumnRenamed("fetch_id", "home_id")
-    return (first_by(ordered, ["crawl_id", "url"], ["home_at", "home_id", "category_pos"], ["category"])
+    return (first_by(listed, ["crawl_id", "url"], ["home_at", "home_id", "category_pos"], ["category"])
             .withColumnRenamed("url", "section_url"))
 
 

@@ -76,33 +76,49 @@ def filter_valid_articles(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole crawl
 
-def crawl_structure(pages: DataFrame) -> DataFrame:
-    """Per crawl, every article link of its known sections in crawl order."""
+# What a crawl's pages say, in the columns of each table that :func:`crawl_parts` gives.
+CRAWL_PARTS = {
+    "sections": "crawl_id bigint, url string, home_at timestamp_ntz, home_id bigint, category_pos int, category string",
+    "links": "crawl_id bigint, section_url string, link_pos int, url string",
+    "fetches": ("crawl_id bigint, url string, fetched_at timestamp_ntz, fetch_id bigint, recorded boolean, published_at timestamp_ntz, "
+                "headline string, full_text string"),
+    "starts": "crawl_id bigint, started_at timestamp_ntz",
+}
+
+
+def crawl_parts(pages: DataFrame) -> dict[str, DataFrame]:
+    """Read each page once, into the tables of ``CRAWL_PARTS``.
+
+    The parts of two sets of pages can be put together: everything that depends on the whole crawl is left to :func:`articles_from`.
+    ``fetches`` has the first status-200 attempt at each article, ``recorded`` when it makes one: it must be dated, recent at its
+    fetch time, have a content container and pass the headline and length checks.
+    """
     home = pages.filter(ex.is_home("url"))
-    sections = ex.crawl_sections(ex.discover_sections(ex.read_pages(home)), home)
-    links = ex.extract_article_links(_sections(pages))
-    return ex.crawl_links(sections, links)
-
+    first = ex.first_success(pages).select("fetch_id")
+    fetches = (ex.article_fields(_articles(pages.join(first, "fetch_id", "left_semi")))
+               .withColumn("recorded", ex.article_outcome() == "recorded"))
+    text = F.when(F.col("recorded"), F.col("full_text")).alias("full_text")
+    return {
+        "sections": ex.listed_sections(ex.discover_sections(ex.read_pages(home)), home),
+        "links": ex.extract_article_links(_sections(pages)).select("crawl_id", "section_url", "link_pos", "url"),
+        "fetches": fetches.select("crawl_id", "url", "fetched_at", "fetch_id", "recorded", "published_at", "headline", text),
+        "starts": pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("started_at")),
+    }
 
-def recorded_articles(pages: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every (crawl_id, url) whose first successful fetch makes an article, linked or not.
 
-    The fetch used is the URL's first status-200 attempt in the crawl; it must
-    be dated, recent at its fetch time, have a content container and pass the
-    headline and length checks. Sentiment and gate come from chunk ratings.
-    """
-    first = ex.first_success(pages).select("fetch_id")
-    arts = (ex.article_fields(_articles(pages.join(first, "fetch_id", "left_semi")))
-            .filter(ex.article_outcome() == "recorded"))
-    sent = se.document_sentiment(arts.select("fetch_id"), ratings)
-    return arts.join(sent, "fetch_id").withColumn("passes_threshold", se.gate("sentiment"))
+def recorded_articles(fetches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every (crawl_id, url) whose first successful fetch makes an article, linked or not, with sentiment and gate from its chunk ratings."""
+    first = ex.first_by(fetches, ["crawl_id", "url"], ["fetched_at", "fetch_id"], ["recorded"]).filter("recorded").select("fetch_id")
+    arts = fetches.join(first, "fetch_id", "left_semi")
+    return (arts.join(se.document_sentiment(arts.select("fetch_id"), ratings), "fetch_id")
+            .withColumn("passes_threshold", se.gate("sentiment")))
 
 
 def dedup_by_url(spark: SparkSession, base: str) -> DataFrame:
     """One recorded article per (crawl_id, url): the one at the highest place of a section page."""
-    pages = _pages(spark, base)
-    recorded = recorded_articles(pages, read_table(spark, base, "chunk_ratings")).select("crawl_id", "url", "fetch_id")
-    rec = crawl_structure(pages).join(recorded, ["crawl_id", "url"])
+    parts = crawl_parts(_pages(spark, base))
+    recorded = recorded_articles(parts["fetches"], read_table(spark, base, "chunk_ratings")).select("crawl_id", "url", "fetch_id")
+    rec = ex.crawl_links(ex.crawl_sections(parts["sections"]), parts["links"]).join(recorded, ["crawl_id", "url"])
     return ex.dedup_by_url(rec).select("crawl_id", "url", "fetch_id", "category", "category_pos", "link_pos")
 
 
@@ -111,12 +127,17 @@ def crawl_dates(pages: DataFrame) -> DataFrame:
     return pages.groupBy("crawl_id").agg(F.to_date(F.min("fetched_at")).alias("snapshot_date"))
 
 
+def articles_from(parts: dict[str, DataFrame], ratings: DataFrame) -> DataFrame:
+    """The seven-field article records of every crawl, one per linked (crawl_id, url), from what its pages say."""
+    links = ex.crawl_links(ex.crawl_sections(parts["sections"]), parts["links"])
+    dates = parts["starts"].groupBy("crawl_id").agg(F.to_date(F.min("started_at")).alias("snapshot_date"))
+    return (recorded_articles(parts["fetches"], ratings)
+            .join(ex.first_categories(links), ["crawl_id", "url"]).join(dates, "crawl_id").select(*ARTICLE_COLUMNS))
+
+
 def articles_of(pages: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The seven-field article records of every crawl, one per linked (crawl_id, url)."""
-    return (recorded_articles(pages, ratings)
-            .join(ex.first_categories(crawl_structure(pages)), ["crawl_id", "url"])
-            .join(crawl_dates(pages), "crawl_id")
-            .select(*ARTICLE_COLUMNS))
+    """The article records of every crawl in ``pages``."""
+    return articles_from(crawl_parts(pages), ratings)
 
 
 def build_articles(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -94,23 +94,28 @@ ARTICLE_LOG_COLUMNS = ["url", "crawl_id", "snapshot_date", "published_at", "cate
 def refresh_corpus_stream(stream: DataFrame, ratings: DataFrame, out: str, checkpoint: str) -> None:
     """Run the crawl-log stream to the end of its input, recording each unseen article once.
 
-    Each micro-batch appends its pages to a page log, rebuilds the articles
-    of the crawls it touched from all their logged pages, and records those
-    whose url no earlier batch recorded. Crawls arrive in log order, so the
+    Each micro-batch reads its own pages only and keeps what they say, by crawl: sections, links and articles. The
+    crawls that it touched are then put together from these tables, and articles
+    whose url no earlier batch recorded are added. Crawls arrive in log order, so the
     first crawl to record a url keeps it.
     """
-    from presswork.plans.crawl_jobs import articles_of
-    pages_path, articles_path = f"{out}/pages", f"{out}/articles"
+    from presswork.plans.crawl_jobs import CRAWL_PARTS, articles_from, crawl_parts
+    articles_path = f"{out}/articles"
 
     def record(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The page log is partitioned by crawl, so reading the touched crawls prunes the rest.
-        _write_batch(batch, pages_path, batch_id, by=("crawl_id",))
-        logged = (spark.read.parquet(pages_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-                  .withColumn("crawl_id", F.col("crawl_id").cast("bigint")))
-        touched = batch.select("crawl_id").distinct()
-        pages = logged.join(touched, "crawl_id", "left_semi")
-        arts = articles_of(pages, ratings)
+        batch = batch.persist()
+        touched = [r[0] for r in batch.select("crawl_id").distinct().collect()]  # a crawl is one run over the site
+        known = {}
+        for name, part in crawl_parts(batch).items():
+            path = f"{out}/{name}"
+            _write_batch(part, path, batch_id, by=("crawl_id",))
+            # Partitioned by crawl, so only the files of the touched ones are read.
+            schema = f"{CRAWL_PARTS[name]}, batch_id bigint"
+            logged = spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+            known[name] = logged.filter(F.col("crawl_id").isin(touched) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+        batch.unpersist()
+        arts = articles_from(known, ratings)
         prior = _earlier(spark, articles_path, ARTICLE_LOG, batch_id)
         if prior is not None:
             arts = arts.join(prior.select("url"), "url", "left_anti")

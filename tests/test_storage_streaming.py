@@ -134,3 +134,24 @@ def test_crawl_stream_matches_batch_ingest_and_restarts(spark, data_dir, scratch
             .select("url", *[F.col(f"a.{c}").alias(c) for c in ingest.ARTICLE_LOG_COLUMNS if c != "url"]))
     want = sorted(tuple(r) for r in best.collect())
     assert len(crawls) > 1 and first == want
+
+
+def test_a_batch_reads_only_its_own_pages(spark, data_dir, scratch, monkeypatch):
+    """One crawl in two files: the second batch puts the article together from what the first one kept."""
+    from presswork.operators import extract as ex
+    from presswork.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(os.path.join(base, "site_pages.parquet")).sort_by("fetch_id")
+    os.makedirs(f"{scratch}/site_pages.parquet")
+    half = table.num_rows // 2
+    for i, part in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(part, f"{scratch}/site_pages.parquet/part-{i}.parquet")
+    read, plain = [], ex.read_pages
+    monkeypatch.setattr(ex, "read_pages", lambda pages, *a: read.append(pages.count()) or plain(pages, *a))
+    ratings = read_table(spark, base, "chunk_ratings")
+    ingest.refresh_corpus_stream(ingest.stream_table(spark, scratch, "site_pages", max_files=1), ratings, f"{scratch}/log", f"{scratch}/ck")
+    assert len(read) == 6 and sum(read) <= table.num_rows
+    from presswork.plans.crawl_jobs import articles_of
+    want = {r.url: (r.category, r.headline) for r in articles_of(read_table(spark, base, "site_pages"), ratings).collect()}
+    assert {r.url: (r.category, r.headline) for r in ingest.article_log(spark, f"{scratch}/log").collect()} == want and want
