@@ -451,3 +451,77 @@ def search_snippets(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """(request_id, rank, snippet) for hits (request_id, rank, doc_id, query)."""
     joined = hits.join(docs.select("doc_id", "content"), "doc_id")
     return with_snippet(joined).select("request_id", "rank", "snippet")
+
+
+# ---------------------------------------------------------------- comparing modes
+
+MODES = ("boolean", "semantic", "tfidf")
+
+
+def compare_modes(reqs: DataFrame, hits: DataFrame) -> DataFrame:
+    """How the hits of each pair of modes agree over the requests ``reqs`` (request_id).
+
+    ``hits`` has request_id, mode, rank and doc_id, at most a few per request and mode. Always gives one row per pair: requests; both_found,
+    a_only, b_only and none_found (requests with hits in these modes); same_first (equal best hit); and mean_overlap (shared documents over
+    all documents, over the requests that both modes answered).
+    """
+    found = hits.groupBy("request_id").agg(*[f(F.when(F.col("mode") == m, F.col("doc_id"))).alias(f"{m}_{name}") for m in MODES for name, f in (
+        ("docs", F.collect_set), ("first", lambda d: F.min_by(d, F.when(d.isNotNull(), F.col("rank")))))])
+    rows = reqs.select("request_id").distinct().join(found, "request_id", "left")
+    out = []
+    for a, b in (("boolean", "semantic"), ("boolean", "tfidf"), ("semantic", "tfidf")):
+        x, y = (F.coalesce(f"{m}_docs", F.array().cast("array<bigint>")) for m in (a, b))
+        has_a, has_b = F.size(x) > 0, F.size(y) > 0
+        overlap = F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+        out.append(rows.agg(F.count(F.lit(1)).alias("requests"), F.count_if(has_a & has_b).alias("both_found"), F.count_if(has_a & ~has_b).alias("a_only"),
+                            F.count_if(~has_a & has_b).alias("b_only"), F.count_if(~has_a & ~has_b).alias("none_found"),
+                            F.count_if(F.col(f"{a}_first") == F.col(f"{b}_first")).alias("same_first"),
+                            F.avg(F.when(has_a & has_b, overlap)).alias("mean_overlap"))
+                   .select(F.lit(a).alias("mode_a"), F.lit(b).alias("mode_b"), "*"))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+# ---------------------------------------------------------------- spelling
+
+SHORT_WORD = 5  # characters up to which a correction may differ in one place only; longer words may in two
+
+
+def _parts(word, length, pieces: int) -> F.Column:
+    """Array of (piece, start, size): a word of ``length`` characters cut into ``pieces`` parts."""
+    return F.array(*[F.struct(F.lit(i).alias("piece"), F.floor(length * i / pieces).cast("int").alias("start"),
+                              (F.floor(length * (i + 1) / pieces) - F.floor(length * i / pieces)).cast("int").alias("size")) for i in range(pieces)])
+
+
+def closest_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(word, suggestion, distance, df): the nearest vocabulary token of every word that has one in reach.
+
+    ``words`` has word; ``vocabulary`` has token and df. Distance counts inserted, deleted and replaced characters: up to one
+    for words of ``SHORT_WORD`` characters, else up to two. Ties go to the larger df, then to the first token.
+
+    If a token cut into one part more than there are changes is near a word, some part of it stands unchanged in
+    the word, moved by as many characters at most. So words look tokens up by such parts, and only these pairs are compared.
+    """
+    found = []
+    for changes in (1, 2):
+        own = words.filter((F.length("word") <= SHORT_WORD) == (changes == 1)).select("word", F.length("word").alias("n"))
+        tokens = (vocabulary.select("token", "df", F.length("token").alias("length")).select("token", "df", "length", F.explode(_parts("token", F.col("length"), changes + 1)).alias("p"))
+                  .select("token", "df", "length", "p.piece", F.substring("token", F.col("p.start") + 1, F.col("p.size")).alias("part")))
+        reach = [F.lit(i) for i in range(-changes, changes + 1)]
+        asked = (own.select("word", "n", F.explode(F.array(*[F.col("n") + i for i in reach])).alias("length")).filter("length > 0")
+                 .select("word", "n", "length", F.explode(_parts("word", F.col("length"), changes + 1)).alias("p"))
+                 .select("word", "length", "n", "p.piece", "p.size", F.explode(F.array(*[F.col("p.start") + i for i in reach])).alias("start"))
+                 .filter("start >= 0 and start + size <= n")
+                 .select("word", "length", "piece", F.substring("word", F.col("start") + 1, F.col("size")).alias("part")).distinct())
+        near = asked.join(tokens, ["length", "piece", "part"]).select("word", "token", "df", F.levenshtein("word", "token").alias("distance"))
+        found.append(near.filter(F.col("distance") <= changes))
+    best = found[0].unionByName(found[1]).groupBy("word").agg(F.min(F.struct("distance", (-F.col("df")).alias("rarity"), "token")).alias("b"))
+    return best.select("word", F.col("b.token").alias("suggestion"), F.col("b.distance").cast("int").alias("distance"), (-F.col("b.rarity")).alias("df"))
+
+
+def suggest_spellings(reqs: DataFrame, idx: ix.SearchIndex) -> DataFrame:
+    """(word, requests, suggestion, distance, df) for every searched token whose stem the corpus lacks; wildcard words are left out."""
+    used = (request_words(reqs).filter(~F.col("word").contains("*"))
+            .select("request_id", F.explode(text.tokens("word")).alias("word")).distinct()
+            .groupBy("word").agg(F.count(F.lit(1)).alias("requests")))
+    unknown = (used.withColumn("stem", stem_col("word")).join(idx.stems.select("stem").distinct(), "stem", "left_anti").select("word", "requests"))
+    return unknown.join(closest_words(unknown, idx.vocabulary), "word", "left").select("word", "requests", "suggestion", "distance", "df")

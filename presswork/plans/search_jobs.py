@@ -198,6 +198,20 @@ def search_snippets(spark: SparkSession, base: str) -> DataFrame:
     return se.search_snippets(hits.join(reqs.select("request_id", "query"), "request_id"), idx.docs)
 
 
+def compare_search_modes(spark: SparkSession, base: str) -> DataFrame:
+    """Answer the searches that have a vector in all three modes, and compare what each pair of modes finds."""
+    idx, vectors = search_index(spark, base), read_table(spark, base, "query_vectors")
+    reqs = materialize(_requests(spark, base).join(vectors.select("request_id"), "request_id", "left_semi"))
+    hits = [routed_hits(reqs.withColumn("mode", F.lit(m)), idx, vectors).withColumn("mode", F.lit(m)) for m in se.MODES]
+    hits = materialize(hits[0].unionByName(hits[1]).unionByName(hits[2]).select("request_id", "mode", "rank", "doc_id"))
+    return se.compare_modes(reqs, hits)
+
+
+def suggest_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """The closest corpus word for every searched word that the corpus lacks."""
+    return se.suggest_spellings(_requests(spark, base), search_index(spark, base))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # The search corpus: newest date's accepted rows, repeated rows once, numbered by url then headline.

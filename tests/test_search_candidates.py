@@ -79,3 +79,41 @@ def test_boolean_not_takes_the_first_free_documents(spark):
     for r in se.boolean_search(reqs, idx).orderBy("rank").collect():
         got[r.request_id].append(r.doc_id)
     assert got == {1: [2, 4], 2: [0, 1, 2], 3: [2], 4: [0, 1, 3, 4]}
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_closest_words_equal_a_full_comparison(spark):
+    rng = random.Random(6)
+    vocabulary = {"".join(rng.choices("abé", k=rng.randint(1, 9))): rng.randint(1, 4) for _ in range(250)}
+    words = sorted({"".join(rng.choices("abéx", k=rng.randint(1, 10))) for _ in range(250)} | {"x", "zzzzzz", "a" * 40})
+    got = {r.word: tuple(r)[1:] for r in se.closest_words(spark.createDataFrame([(w,) for w in words], "word string"),
+                                                          spark.createDataFrame(list(vocabulary.items()), "token string, df bigint")).collect()}
+    want = {}
+    for w in words:
+        best = min((edits(w, t), -df, t) for t, df in vocabulary.items())
+        if best[0] <= (1 if len(w) <= 5 else 2):
+            want[w] = (best[2], best[0], -best[1])
+    assert got == want and len(want) < len(words)
+
+
+def test_only_words_unknown_to_the_corpus_get_a_suggestion(spark):
+    reqs = spark.createDataFrame([(1, "Rize taxes"), (2, "rize, rize qqqqqq"), (3, "taxi* market"), (4, "")], "request_id bigint, query string")
+    got = {r.word: tuple(r)[1:] for r in se.suggest_spellings(reqs, small_index(spark)).collect()}
+    assert got == {"qqqqqq": (1, None, None, None), "rize": (2, "rise", 1, 2)}
+
+
+def test_modes_are_compared_over_all_requests(spark):
+    hits = [(1, "boolean", 1, 10), (1, "boolean", 2, 11), (1, "tfidf", 1, 10), (1, "tfidf", 2, 12), (2, "tfidf", 1, 5), (3, "semantic", 1, 7), (3, "tfidf", 1, 8)]
+    reqs = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "request_id bigint")
+    frame = spark.createDataFrame(hits, "request_id bigint, mode string, rank int, doc_id bigint")
+    got = {(r.mode_a, r.mode_b): tuple(r)[2:] for r in se.compare_modes(reqs, frame).collect()}
+    assert got == {("boolean", "semantic"): (4, 0, 1, 1, 2, 0, None), ("boolean", "tfidf"): (4, 1, 0, 2, 1, 1, 1 / 3), ("semantic", "tfidf"): (4, 1, 0, 2, 1, 0, 0.0)}
+    assert [r.requests for r in se.compare_modes(reqs.limit(0), frame.limit(0)).collect()] == [0, 0, 0]
