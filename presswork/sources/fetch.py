@@ -17,9 +17,9 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REQUEST = "url string, done int, tries int"  # attempts made before, and attempts allowed in all
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("attempt", T.IntegerType()),
@@ -42,11 +42,11 @@ def http_get(url: str, timeout: int) -> tuple[int, str]:
         return answer.status, answer.read().decode(answer.headers.get_content_charset() or "utf-8", "replace")
 
 
-def fetch_pages(requests: DataFrame, timeout: int = ARTICLE_TIMEOUT, fetcher: Callable = http_get, tasks: int = 8,
+def fetch_pages(requests: DataFrame, fetcher: Callable = http_get, timeout: int = ARTICLE_TIMEOUT, tasks: int = 8,
                 per_second: float | None = 2.0) -> DataFrame:
-    """A ``FETCHED`` row for every attempt at the distinct URLs of ``requests`` (see ``REQUEST``).
+    """A ``FETCHED`` row for every attempt at the distinct URLs of ``requests``.
 
-    A URL is tried until a page comes (status 200 and a body) or no attempt is left. ``fetcher(url, timeout)``
+    ``requests`` has url, done (attempts made before) and tries (attempts allowed in all); with a url alone, there is one attempt. A URL is tried until a page comes (status 200 and a body) or no attempt is left. ``fetcher(url, timeout)``
     gives (status, html) or raises. ``per_second`` limits the requests of all ``tasks`` together; times are in UTC.
     """
     pause = tasks / per_second if per_second else 0
@@ -69,9 +69,11 @@ def fetch_pages(requests: DataFrame, timeout: int = ARTICLE_TIMEOUT, fetcher: Ca
                         rows.append((url, done, None, None, f"{type(e).__name__}: {e}", at))
                 yield pd.DataFrame(rows, columns=FETCHED.names)
 
+    if "tries" not in requests.columns:
+        requests = requests.select("url", F.lit(0).alias("done"), F.lit(1).alias("tries"))
     return requests.select("url", "done", "tries").dropDuplicates(["url"]).repartition(tasks, "url").mapInPandas(run, FETCHED)
 
 
 def live_web(fetcher: Callable = http_get, tasks: int = 8, per_second: float | None = 2.0) -> Callable[[DataFrame, int], DataFrame]:
     """A web that sends every request to ``fetcher``; see :func:`fetch_pages`."""
-    return lambda requests, timeout: fetch_pages(requests, timeout, fetcher, tasks, per_second)
+    return lambda requests, timeout: fetch_pages(requests, fetcher, timeout, tasks, per_second)

@@ -62,7 +62,7 @@ def test_articles_are_requested_until_they_are_settled(spark, scratch):
 def test_tasks_share_the_request_limit(spark):
     urls = spark.createDataFrame([("https://n.example/a/good#" + str(i), 0, 1) for i in range(12)], "url string, done int, tries int")
     before = time.monotonic()
-    assert fetch_pages(urls, 10, fake, tasks=2, per_second=10).count() == 12
+    assert fetch_pages(urls, fake, 10, tasks=2, per_second=10).count() == 12
     assert time.monotonic() - before >= 0.9
 
 
