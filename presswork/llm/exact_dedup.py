@@ -76,13 +76,14 @@ def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     Different texts under one doc_id are different rows, which stay or go each by itself. Rows without a doc_id go.
     """
-    decided = stored(deduplicate(docs, index).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows_of_id"), F.max("kept").alias("some_kept"),
-                                                                   F.collect_set(F.when(F.col("kept"), F.col("text_sha256"))).alias("kept_texts"))
-                     .filter("some_kept").select("doc_id", "rows_of_id", "kept_texts"), "kept")
-    once = docs.join(decided.filter("rows_of_id = 1"), "doc_id", "left_semi").select(*docs.columns)
-    # Few ids repeat; only their rows are hashed again.
-    several = decided.filter("rows_of_id > 1").select(F.col("doc_id").alias("_id"), F.explode("kept_texts").alias("_text"))
+    decided = stored(deduplicate(docs, index).select("doc_id", "kept", "text_sha256"), "decided")
+    ids = decided.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows_of_id"), F.max("kept").alias("some_kept"))
+    kept = stored(ids.filter("some_kept").select("doc_id", "rows_of_id"), "kept")
+    once = docs.join(kept.filter("rows_of_id = 1"), "doc_id", "left_semi").select(*docs.columns)
+    # Few ids repeat, if any; only their rows are hashed again.
+    several = stored(decided.filter("kept").join(kept.filter("rows_of_id > 1"), "doc_id", "left_semi")
+                     .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct(), "kept-texts")
     repeated = docs.join(several.select("_id").distinct(), F.col("doc_id") == F.col("_id"), "left_semi").withColumn(
         "_digest", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
-    kept = repeated.join(several, (F.col("doc_id") == F.col("_id")) & (F.col("_digest") == F.col("_text")), "left_semi")
-    return once.unionByName(kept.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
+    stays = repeated.join(several, (F.col("doc_id") == F.col("_id")) & (F.col("_digest") == F.col("_text")), "left_semi")
+    return once.unionByName(stays.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
