@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presswork.session import scratch_path
 from presswork.sources.snapshots import ARTICLE_RECORD, read_snapshot
 from presswork.sources.tables import read_table, table_exists
-from presswork.streaming import ingest
+from presswork.streaming import alerts, ingest
 
 
 def request_volume_stream(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -23,6 +23,14 @@ def request_volume_stream(spark: SparkSession, base: str, path: str | None = Non
     return ingest.request_volume(spark.read.schema(ingest.REQUEST_LOG).parquet(f"{path}/log"))
 
 
+def search_alerts(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """New articles per snapshot date that each standing Boolean search finds, from the snapshots read as a stream."""
+    path = path or scratch_path(spark, "search-alerts")
+    alerts.alert_stream(ingest.stream_table(spark, base, "article_snapshots"), read_table(spark, base, "search_requests"),
+                        f"{path}/log", f"{path}/checkpoint")
+    return alerts.alerts(spark, f"{path}/log")
+
+
 def refresh_corpus_stream(spark: SparkSession, base: str, path: str | None = None, as_of=None,
                           rebuild: bool = True) -> DataFrame:
     """Incremental crawl ingest, then publication, index and topic rebuild.
