@@ -7,7 +7,8 @@ MinHash: its shingle hashes fall into bins by their leading bits, and the least
 bin is kept. The number of bins follows from the document's size and the
 group's, so that an item is missed less than once in ``1 / MISS`` times. A
 shared least hash makes a candidate, and candidates are verified on the
-shingles themselves.
+shingles themselves. An item with fewer words than a shingle is one run of words, which
+is looked up among all runs of that length.
 
 The items are the queries and are searched in blocks of bounded size, each
 against all documents.
@@ -33,14 +34,20 @@ MISS = 1e-9
 class ItemIndex:
     """Items grouped by size, with the hashes of their shingles."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float):
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float, least_words: int):
         self.ids = [i for i, _ in items]
         self.shingles = [shingle_set(words(t), shingle_words) for _, t in items]
         self.hashes = [np.unique(shingle_hashes(word_hashes(words(t)), shingle_words)) for _, t in items]
         self.least = least
         groups: dict[int, list[int]] = {}
+        runs: dict[int, list[int]] = {}
+        self.length = [shingle_words] * len(items)  # words of the shingles that documents are compared by
         for place, hashed in enumerate(self.hashes):
-            if len(hashed):
+            n = max(map(len, self.shingles[place]), default=0)
+            if least_words <= n < shingle_words:
+                self.length[place] = n
+                runs.setdefault(n, []).append(place)
+            elif len(hashed):
                 groups.setdefault(len(hashed).bit_length(), []).append(place)
         self.groups = []
         for size, places in sorted(groups.items()):
@@ -50,6 +57,16 @@ class ItemIndex:
             shared = max(1, int(np.ceil(least * (1 << (size - 1)))))  # shingles that a document must hold at least
             self.groups.append((values[order], owners, 0.5 * MISS ** (-1 / shared)))
 
+        self.runs = {n: (np.concatenate([self.hashes[p] for p in places]), np.array(places)) for n, places in runs.items()}
+
+    def short_candidates(self, hashed: np.ndarray) -> set[int]:
+        """Items below a shingle's length that a document, given by the hashes of its words, seems to hold."""
+        found: set[int] = set()
+        for n, (values, places) in self.runs.items():
+            if len(hashed) >= n:
+                found.update(places[np.isin(values, shingle_hashes(hashed, n))].tolist())
+        return found
+
     def candidates(self, distinct: np.ndarray) -> set[int]:
         """Items that share a least hash with a document's sorted distinct hashes."""
         found: set[int] = set()
@@ -63,13 +80,13 @@ class ItemIndex:
         return found
 
 
-def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8, least_words: int = 3) -> DataFrame:
     """(doc_id, item_id, containment) of every item found in a document.
 
     ``containment`` is the share of the item's distinct shingles that the document
     holds, ``least`` or more. Words are compared in lower case without
-    punctuation. A text with fewer words than a shingle is one shingle, so such an
-    item is found only in documents that consist of it. Null and empty texts,
+    punctuation. An item with fewer words than a shingle is found wherever they follow each other. Below ``least_words``
+    words, which ordinary texts share by chance, it is found only in documents that consist of it. Null and empty texts,
     of items or documents, match nothing. Repeated rows
     give repeated matches; rows without an id give none.
     """
@@ -81,7 +98,7 @@ def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least:
     def search(block: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = rows.sparkSession.sparkContext.broadcast(
-            ItemIndex([(r["item_id"], r["text"]) for r in own.collect()], shingle_words, least))
+            ItemIndex([(r["item_id"], r["text"]) for r in own.collect()], shingle_words, least, least_words))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = index.value
@@ -89,12 +106,13 @@ def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least:
                 out = []
                 for doc_id, text in zip(b["doc_id"], b["text"]):
                     found = words(text)
-                    distinct = np.unique(shingle_hashes(word_hashes(found), shingle_words))
-                    places = known.candidates(distinct) if len(distinct) else ()
-                    own_shingles = shingle_set(found, shingle_words) if places else set()
+                    hashed = word_hashes(found)
+                    distinct = np.unique(shingle_hashes(hashed, shingle_words))
+                    places = known.candidates(distinct) | known.short_candidates(hashed) if len(distinct) else ()
+                    own = {n: shingle_set(found, n) for n in {known.length[place] for place in places}}
                     for place in sorted(places):
                         wanted = known.shingles[place]
-                        share = len(wanted & own_shingles) / len(wanted)
+                        share = len(wanted & own[known.length[place]]) / len(wanted)
                         if share >= known.least:
                             out.append((doc_id, known.ids[place], share))
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "containment"])

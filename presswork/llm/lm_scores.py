@@ -4,7 +4,8 @@ A target model is counted on chosen documents and a background model on all of
 them. Both are interpolated bigram models of the same form over the corpus's
 own vocabulary. Each token has a loss under either model; a document's score is
 the mean difference, which is lowest for documents that resemble the target
-more than the corpus as a whole.
+more than the corpus as a whole. A document is never scored by its own words: its
+counts are taken out of both models first, so documents named as targets score like others of their kind.
 
 Every word and every pair of words has a count of its own, however many there
 are. Documents are taken in blocks. A block passes on its distinct words and pairs
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from presswork.llm.common import pack, stored, texts, unpack
 from presswork.llm.shingles import shingle_hashes, word_hashes, words
 
-PAIR_WEIGHT = 0.6      # of the bigram estimate; the rest is the unigram's
+PAIR_WEIGHT = 0.6      # of the bigram estimate, after words that the model knows; the rest is the unigram's
 BLOCK = 1 << 20        # tokens after which a block of documents ends
 GROUP = 1 << 22        # tokens whose counts are added up at a time
 START = np.uint64(1)   # mark before every text
@@ -77,6 +78,12 @@ def names_of(vocabulary: bytes, tokens: bytes) -> tuple[np.ndarray, np.ndarray,
     return names, places[:len(found)], places[len(found):], np.cumsum(starts) - 1
 
 
+def own_counts(places: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How often each token's name occurs in the token's own document."""
+    _, same, counts = np.unique(doc * (places.max() + 1) + places, return_inverse=True, return_counts=True)
+    return counts[same]
+
+
 def count_names(blocks: DataFrame, groups: int) -> DataFrame:
     """Counts in the target and in all documents of every name in every block, in the order of the names.
 
@@ -115,8 +122,8 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score every whole text against the documents named in ``target_ids`` (doc_id).
 
     Returns doc_id, n_tokens, target_loss and background_loss (mean nats per
-    token) and score (their difference; lower is closer to the target). Null
-    and empty texts have no tokens and score 0. Without any target document
+    token) and score (their difference; lower is closer to the target). Each document is
+    scored by the counts of all others. Null and empty texts have no tokens and score 0. Without any other target document
     the target model is uniform. Repeated rows are counted and scored each;
     rows without a doc_id are neither.
     """
@@ -131,17 +138,21 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def losses(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         _, single, pair, doc = names_of(block["vocabulary"][0], block["tokens"][0])
-        ids = block["doc_ids"][0]
+        ids, chosen = block["doc_ids"][0], np.asarray(block["in_target"][0], dtype=bool)[doc]
         follows = np.flatnonzero(np.diff(doc, prepend=-1) == 0)  # every token but the start marks
         n_tokens = np.bincount(doc[follows], minlength=len(ids))
         out = {"doc_id": ids, "n_tokens": n_tokens}
         counts = counts.sort_values("part")
-        for model, size in zip(("target", "background"), sizes):
+        own_single, own_pair = own_counts(single, doc), own_counts(pair, doc)
+        for model, size, counted in zip(("target", "background"), sizes, (chosen, np.ones(len(doc), dtype=bool))):
             count = np.concatenate([unpack(c) for c in counts[model]]).astype(float)
-            likely = (PAIR_WEIGHT * count[pair[follows]] / np.maximum(count[single[follows - 1]], 1)
-                      + (1 - PAIR_WEIGHT) * (count[single[follows]] + 1) / (size + n_words))
+            word, both = count[single] - own_single * counted, (count[pair] - own_pair * counted)[follows]
+            before = word[follows - 1]
+            others = size - (n_tokens[doc] * counted)[follows]
+            likely = (word[follows] + 1) / (others + n_words)
+            likely = np.where(before > 0, PAIR_WEIGHT * both / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * likely, likely)
             out[model + "_loss"] = np.bincount(doc[follows], weights=-np.log(likely), minlength=len(ids)) / np.maximum(n_tokens, 1)
         return pd.DataFrame(out | {"score": out["target_loss"] - out["background_loss"]})
 
-    return (blocks.select("block", "doc_ids", "vocabulary", "tokens").groupBy("block").cogroup(counted.drop("n_words").groupBy("block"))
+    return (blocks.select("block", "doc_ids", "in_target", "vocabulary", "tokens").groupBy("block").cogroup(counted.drop("n_words").groupBy("block"))
             .applyInPandas(losses, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"))

@@ -24,7 +24,6 @@ SEGMENT = 128       # chunks that are max-pooled together
 FILTERS = 24
 BYTE_WIDTH = 8      # size of a byte's learned vector
 PER_CLASS = 600     # about so many sample documents of each class
-MOST_BYTES = 1 << 14  # of a sample document, taken from its middle; scoring reads all bytes
 EPOCHS = 8
 
 
@@ -104,7 +103,7 @@ class QualityNetwork:
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, seed: int = 42) -> QualityNetwork:
-    """Fit on about ``per_class`` documents of each value of quality in ``labels`` (doc_id, quality).
+    """Fit on the whole texts of about ``per_class`` documents of each value of quality in ``labels`` (doc_id, quality).
 
     Rows without a label are ignored; without any labelled row the network
     stays as it started and scores close to one half.
@@ -113,11 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, seed:
     rows = sorted(texts(docs).join(F.broadcast(chosen), "doc_id")  # the sample is bounded by ``per_class``
                   .collect(), key=lambda r: r["doc_id"])
     network, rng = QualityNetwork(seed), np.random.default_rng(seed)
-    seen = []
-    for r in rows:
-        c = chunks(r["text"])
-        first = max(0, (len(c) - MOST_BYTES // STEP) // 2)
-        seen.append((c[first:first + MOST_BYTES // STEP], float(r["quality"])))
+    seen = [(chunks(r["text"]), float(r["quality"])) for r in rows]
     for epoch in range(EPOCHS):
         order = rng.permutation(len(seen))
         for at in range(0, len(order), 16):

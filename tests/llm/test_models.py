@@ -94,11 +94,22 @@ def test_target_documents_score_lowest(spark, documents):
 
 
 def test_losses_follow_the_counts(spark, documents):
-    """One word pair, by hand: three tokens after their start marks, two of them ``b`` after ``a``."""
+    """Two equal texts, by hand: each is scored by the counts of the other."""
     docs = documents({1: "a b", 2: "a b"})
     got = lm_scores.score(docs, spark.createDataFrame([(1,)], "doc_id bigint")).first()
-    background = [0.6 * 1 + 0.4 * 3 / (4 + 2)] * 2  # two distinct words
-    assert got.background_loss == pytest.approx(-np.log(background).mean(), rel=1e-5)
+    assert got.background_loss == pytest.approx(-np.log(0.6 * 1 + 0.4 * 2 / (2 + 2)), rel=1e-5)  # two distinct words
+    got = {r.doc_id: r.target_loss for r in lm_scores.score(docs, spark.createDataFrame([(1,)], "doc_id bigint")).collect()}
+    assert got == pytest.approx({1: np.log(2), 2: -np.log(0.8)})  # without document 1 the target is empty
+
+
+def test_named_targets_score_like_others_of_their_kind(spark, documents):
+    rng = random.Random(16)
+    vocabulary = [[made(rng, lang, 2) + str(i) for i in range(3000)] for lang in ("aa", "bb")]
+    texts = {i: " ".join(rng.choices(vocabulary[i % 2], k=120)) for i in range(300)}
+    got = {r.doc_id: r.score for r in lm_scores.score(documents(texts), spark.range(0, 150, 2).toDF("doc_id")).collect()}
+    named, unnamed, other = ([got[i] for i in ids] for ids in (range(0, 150, 2), range(150, 300, 2), range(1, 300, 2)))
+    assert abs(np.mean(named) - np.mean(unnamed)) < 0.05 * (np.mean(other) - np.mean(unnamed))
+    assert max(named + unnamed) < min(other)
 
 
 def test_every_word_and_pair_has_its_own_count(spark, documents, monkeypatch):
@@ -113,13 +124,18 @@ def test_every_word_and_pair_has_its_own_count(spark, documents, monkeypatch):
         pair = Counter(p for i in known for p in zip(["<s>", *texts[i]], texts[i]))
         total = sum(len(texts[i]) for i in known)
         for i, text in texts.items():
-            want = [-np.log(0.6 * pair[a, b] / max(single[a], 1) + 0.4 * (single[b] + 1) / (total + n_words)) for a, b in zip(["<s>", *text], text)]
+            own = [Counter(), Counter()] if i not in known else [Counter(["<s>", *text]), Counter(zip(["<s>", *text], text))]
+            want = []
+            for a, b in zip(["<s>", *text], text):
+                word = (single[b] - own[0][b] + 1) / (total - (len(text) if i in known else 0) + n_words)
+                before = single[a] - own[0][a]
+                want.append(-np.log(0.6 * (pair[a, b] - own[1][a, b]) / before + 0.4 * word if before else word))
             assert got[i][model] == pytest.approx(np.mean(want) if want else 0) and got[i].n_tokens == len(text)
 
 
 def test_benchmark_items_equal_brute_force(spark, documents, clashing):
     rng = random.Random(9)
-    items = [(i, made(rng, "cc", n)) for i, n in enumerate([2, 4, 5, 6, 12, 20, 40, 80, 80])] + [(20, None), (21, ""), (22, "!?")]
+    items = [(i, made(rng, "cc", n)) for i, n in enumerate([2, 4, 5, 3, 12, 20, 40, 80, 80])] + [(20, None), (21, ""), (22, "!?")]
     texts: dict[int, str | None] = {}
     for i in range(60):
         text = made(rng, "aa", rng.choice([3, 50, 2000]))
@@ -137,10 +153,21 @@ def test_benchmark_items_equal_brute_force(spark, documents, clashing):
     want = {}
     for item, item_text in items:
         shingles = shingle_set(words(item_text or ""), 5)
+        n = len(words(item_text or ""))
         for i, text in texts.items():
-            own = shingle_set(words(text or ""), 5)
+            own = shingle_set(words(text or ""), n if n in (3, 4) else 5)
             if shingles and len(shingles & own) >= 0.8 * len(shingles):
                 want[i, item] = len(shingles & own) / len(shingles)
     assert got == want and (102, 0) in got and len(got) > 15
+    assert sum(item == 1 for _, item in got) > 2 and sum(item == 3 for _, item in got) > 2  # short items inside longer texts
     assert decontaminate.find_items(documents({}), spark.createDataFrame(items, "item_id bigint, text string")).count() == 0
     assert decontaminate.find_items(documents({1: "x"}), spark.createDataFrame([], "item_id bigint, text string")).count() == 0
+
+
+def test_quality_is_learned_from_whole_texts(spark, documents):
+    """What tells good from bad stands at the very end of long texts only."""
+    rng = random.Random(14)
+    body = made(rng, "aa", 5000)
+    texts = {i: body + (" zzz zzz zzz zzz" if i % 2 else " !!! !!! !!! !!!") for i in range(80)}
+    network = quality.train(documents(texts), spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, quality int"))
+    assert [r.predicted == r.doc_id % 2 for r in quality.score(documents(texts), network).collect() if r.doc_id >= 60] == [True] * 20
