@@ -42,3 +42,13 @@ def test_lexical_index_without_vectors(spark, data_dir, scratch):
         shutil.copy(os.path.join(src, name), os.path.join(base, name))
     counts = {r.index_name: r.rows for r in search_jobs.build_search_index(spark, base, f"{scratch}/idx").collect()}
     assert "vectors" not in counts and counts["postings"] > 0 and counts["weights"] > 0
+
+
+def test_counts_are_shuffled_once_for_idf_and_weights(spark, capsys):
+    counts = spark.createDataFrame([(0, "a", 1, 2), (0, "b", 1, 1), (1, "a", 1, 1)], "doc_id bigint, term string, n int, tf bigint")
+    graded = ix.graded_counts(counts, spark.createDataFrame([(3,)], "n bigint"))
+    assert {(r.term, r.df, round(r.idf, 6)) for r in ix.idf_table(graded).collect()} == {("a", 2, 1.287682), ("b", 1, 1.693147)}
+    capsys.readouterr()
+    ix.idf_table(graded).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("rangepartitioning(term") == 1 and "hashpartitioning" not in plan
