@@ -77,13 +77,12 @@ def define_searches(spark: SparkSession, base: str, client=rag.template_client)
     reqs = materialize(se.search_requests(read_table(spark, base, "search_requests")).filter(term != "")
                        .select("request_id", term.alias("query"), "mode", F.lit(rag.CONTEXT_HITS).alias("top_k")))
     hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
-    found = rag.build_context(reqs.withColumnRenamed("query", "term"), hits, idx.docs)
-    prompts = rag.route_prompts(found, read_table(spark, base, "prompt_templates"))
-    answers = rag.generate(prompts, client).select(
-        "request_id", "term", F.col("route").alias("prompt_route"), "messages", rag.final_definition("response").alias("definition"), "error")
-    sources = found.select("request_id", "n_items").join(reqs.select("request_id", se.route_of("mode").alias("search_route")), "request_id")
-    return answers.join(sources, "request_id").select(
-        "request_id", "term", "search_route", "n_items", "prompt_route", "messages", "definition", "error")
+    asked = reqs.select("request_id", F.col("query").alias("term"), se.route_of("mode").alias("search_route"))
+    found = rag.build_context(asked, hits, idx.docs, keep=("search_route",))
+    prompts = rag.route_prompts(found, read_table(spark, base, "prompt_templates"), keep=("search_route", "n_items"))
+    return rag.generate(prompts, client).select(
+        "request_id", "term", "search_route", "n_items", F.col("route").alias("prompt_route"), "messages",
+        rag.final_definition("response").alias("definition"), "error")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
