@@ -33,54 +33,56 @@ def classify_gibberish(spark: SparkSession, base: str) -> DataFrame:
     return _define_requests(spark, base).select("request_id", "term", rag.gibberish_kind("term").alias("kind"))
 
 
-def contexts(spark: SparkSession, base: str, client_index=None) -> DataFrame:
-    idx = client_index or search_index(spark, base)
+def _searched(spark, base):
+    """The define requests, the hits of their terms, and the searched articles."""
+    idx = search_index(spark, base)
     reqs = _define_requests(spark, base)
     hits = se.tfidf_search(reqs.select("request_id", F.col("term").alias("query"),
                                        F.lit(rag.CONTEXT_HITS).alias("top_k")), idx)
-    return rag.build_context(reqs, hits, idx.docs)
+    return reqs, hits, idx.docs
 
 
 def build_context(spark: SparkSession, base: str) -> DataFrame:
     """Context of every define request: full text of its top three TF-IDF hits."""
-    return contexts(spark, base)
+    return rag.build_context(*_searched(spark, base))
 
 
 def build_prompts(spark: SparkSession, base: str) -> DataFrame:
     """Route and chat messages of every define request."""
     templates = read_table(spark, base, "prompt_templates")
-    return rag.route_prompts(contexts(spark, base), templates).select("request_id", "route", "messages")
+    return rag.route_prompts(build_context(spark, base), templates).select("request_id", "route", "messages")
 
 
 def generate_definitions(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
     """Every built prompt sent to the chat model; answers and failures both kept."""
     templates = read_table(spark, base, "prompt_templates")
-    prompts = rag.route_prompts(contexts(spark, base), templates)
+    prompts = rag.route_prompts(build_context(spark, base), templates)
     return rag.generate(prompts, client).select("request_id", "route", "response", "error")
 
 
 def define_terms(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
     """The whole define service: retrieve, build context, route, prompt, generate, trim."""
     templates = read_table(spark, base, "prompt_templates")
-    prompts = rag.route_prompts(contexts(spark, base), templates)
-    return rag.generate(prompts, client).select(
-        "request_id", "term", "route", rag.final_definition("response").alias("definition"), "error")
+    prompts = rag.route_prompts(build_context(spark, base), templates)
+    return rag.generate(prompts, client).select("request_id", "term", "route", rag.final_definition("response").alias("definition"), "error")
 
 
 def define_searches(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
     """Define every searched term from the three best articles that its user's own search mode finds.
 
-    Searches without a term are left out. A failed or empty answer gives a fallback text.
+    Searches without a term are left out. A failed or empty answer gives a fallback text. The messages, which
+    hold whole articles, are added last.
     """
-    idx = search_index(spark, base)
+    idx, templates = search_index(spark, base), read_table(spark, base, "prompt_templates")
     term = text.strip(F.coalesce("query", F.lit("")))
     reqs = materialize(se.search_requests(read_table(spark, base, "search_requests")).filter(term != "")
                        .select("request_id", term.alias("query"), "mode", F.lit(rag.CONTEXT_HITS).alias("top_k")))
-    hits = routed_hits(reqs, idx, read_table(spark, base, "query_vectors"))
+    hits = rag.hit_lists(routed_hits(reqs, idx, read_table(spark, base, "query_vectors")))
     asked = reqs.select("request_id", F.col("query").alias("term"), se.route_of("mode").alias("search_route"))
-    found = rag.build_context(asked, hits, idx.docs, keep=("search_route",))
-    prompts = rag.route_prompts(found, read_table(spark, base, "prompt_templates"), keep=("search_route", "n_items"))
-    return rag.generate(prompts, client).select(
+    answers = rag.answer_requests(asked, hits, idx.docs, templates, client).select("request_id", "response", "error")
+    keep = ("search_route", "response", "error")
+    found = rag.build_context(asked.join(answers, "request_id", "left"), hits, idx.docs, keep=keep)
+    return rag.route_prompts(found, templates, keep=(*keep, "n_items")).select(
         "request_id", "term", "search_route", "n_items", F.col("route").alias("prompt_route"), "messages",
         rag.final_definition("response").alias("definition"), "error")
 
