@@ -62,9 +62,8 @@ def generate_definitions(spark: SparkSession, base: str, client=rag.template_cli
 
 def define_terms(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
     """The whole define service: retrieve, build context, route, prompt, generate, trim."""
-    templates = read_table(spark, base, "prompt_templates")
-    prompts = rag.route_prompts(build_context(spark, base), templates)
-    return rag.generate(prompts, client).select("request_id", "term", "route", rag.final_definition("response").alias("definition"), "error")
+    answers = rag.answer_requests(*_searched(spark, base), read_table(spark, base, "prompt_templates"), client)
+    return answers.select("request_id", "term", "route", rag.final_definition("response").alias("definition"), "error")
 
 
 def define_searches(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
