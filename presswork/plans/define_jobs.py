@@ -55,9 +55,8 @@ def build_prompts(spark: SparkSession, base: str) -> DataFrame:
 
 def generate_definitions(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
     """Every built prompt sent to the chat model; answers and failures both kept."""
-    templates = read_table(spark, base, "prompt_templates")
-    prompts = rag.route_prompts(build_context(spark, base), templates)
-    return rag.generate(prompts, client).select("request_id", "route", "response", "error")
+    answers = rag.answer_requests(*_searched(spark, base), read_table(spark, base, "prompt_templates"), client)
+    return answers.select("request_id", "route", "response", "error")
 
 
 def define_terms(spark: SparkSession, base: str, client=rag.template_client) -> DataFrame:
