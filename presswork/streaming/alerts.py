@@ -1,20 +1,23 @@
 """Alerts on new articles: every standing Boolean search is matched with what a snapshot first brings.
 
 The search engine turned round. The new texts of a batch are split into words, and each search looks its
-operands up among them, so a text meets only searches that it shares a word with. Searches that
-are also true for texts without any of their words, such as ``NOT sport``, are answered from the texts that they miss.
+operands up among them. Searches then meet blocks of texts, as in a Boolean search, and only count what
+they find there, so no row is made per search and matching article.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions import boolean, text
 from presswork.functions.ids import with_dense_index
+from presswork.operators import blocks
 from presswork.operators import index as ix
 from presswork.operators.corpus import content_expr
-from presswork.operators.search import expand_patterns, first_free_ids, stem_words
+from presswork.operators.search import expand_patterns, stem_words
 from presswork.session import materialize
 from presswork.sources.tables import table_exists
 from presswork.streaming.ingest import _earlier, _write_batch
@@ -38,22 +41,17 @@ def first_texts(snapshots: DataFrame) -> DataFrame:
             .select("url", "snapshot_date", "published_at", content_expr().alias("content")).distinct())
 
 
-def judged_texts(searches: DataFrame, texts: DataFrame) -> DataFrame:
-    """(query, text_id, found) for every text (text_id, content) that holds a word of a search.
+def searched_words(searches: DataFrame, words: DataFrame) -> DataFrame:
+    """(query, word_pos, token): the words of the new texts that each operand of a search stands for.
 
     A text is judged by its own words alone: a wildcard matches the words that the text has, not other words of the same stem.
     """
-    tokens = materialize(ix.tokenize(texts, key="text_id").select("text_id", "token").distinct())
-    words = tokens.select("token").distinct()
     stems = ix.stem_vocabulary(words)
     operands = searches.select("query", F.explode("operands").alias("o")).select("query", "o.word_pos", "o.word", "o.wild")
     plain = operands.filter("not wild")
     wild = operands.filter("wild").withColumn("pattern", F.lower("word"))
-    by_token = (plain.join(stem_words(plain), "word").join(stems, "stem").select("query", "word_pos", "token")
-                .unionByName(wild.join(expand_patterns(wild, words), "pattern").select("query", "word_pos", "token")))
-    return (by_token.join(tokens, "token").groupBy("query", "text_id").agg(F.collect_set("word_pos").alias("trues"))
-            .join(searches.select("query", "program"), "query")
-            .select("query", "text_id", boolean.evaluate("program", "trues").alias("found")))
+    return (plain.join(stem_words(plain), "word").join(stems, "stem").select("query", "word_pos", "token")
+            .unionByName(wild.join(expand_patterns(wild, words), "pattern").select("query", "word_pos", "token")))
 
 
 def match_articles(searches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -62,32 +60,42 @@ def match_articles(searches: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` is as :func:`first_texts` gives it. An article matches when any of its texts does. The newest one has the
     latest published_at, and of equal ones the smallest url.
     """
-    articles = texts.groupBy("url", "snapshot_date").agg(F.max("published_at").alias("newest_at"), F.count(F.lit(1)).alias("n_texts"))
+    articles = texts.groupBy("url", "snapshot_date").agg(F.max("published_at").alias("newest_at"))
     # Numbered from the newest on within a date, so the smallest number that matches is the newest match.
     numbered = materialize(with_dense_index(articles, [F.col("snapshot_date"), F.col("newest_at").desc(), F.col("url")], "article"))
-    texts = materialize(texts.join(numbered.select("url", "article", "snapshot_date", "n_texts"), ["url", "snapshot_date"])
-                        .withColumn("text_id", F.monotonically_increasing_id()))
-    dates = numbered.groupBy("snapshot_date").agg(F.min("article").alias("first"), F.count(F.lit(1)).alias("n"))
-
-    judged = (judged_texts(searches, texts.select("text_id", "content"))
-              .join(texts.select("text_id", "article", "snapshot_date", "n_texts"), "text_id")
-              .groupBy("query", "snapshot_date", "article", "n_texts").agg(F.max("found").alias("found"), F.count(F.lit(1)).alias("n_judged")))
-    wordless = searches.select("query", boolean.evaluate("program", F.array().cast("array<int>")).alias("wordless"))
-    judged = materialize(judged.join(wordless, "query"))
-    matched = (judged.filter("found and not wordless").groupBy("snapshot_date", "query")
-               .agg(F.count(F.lit(1)).alias("new_matches"), F.min("article").alias("article")))
-
-    missed = (judged.filter("wordless and not found and n_judged = n_texts").join(dates, "snapshot_date")
-              .select(F.struct("snapshot_date", "query").alias("query"), (F.col("article") - F.col("first")).alias("doc_id")))
-    every_date = dates.agg(F.collect_list(F.struct("snapshot_date", "first", "n"))).scalar()  # one entry a day
-    open_to = (wordless.filter("wordless").select("query", F.explode(every_date).alias("d"))
-               .select(F.struct("d.snapshot_date", "query").alias("query"), F.lit(1).alias("k"), "d.n", "d.first"))
-    n_missed = missed.groupBy("query").agg(F.count(F.lit(1)).alias("missed"))
-    others = (open_to.join(first_free_ids(missed, open_to.select("query", "k", "n")), "query").join(n_missed, "query", "left")
-              .select("query.snapshot_date", "query.query", (F.col("n") - F.coalesce("missed", F.lit(0))).alias("new_matches"),
-                      (F.col("first") + F.col("doc_id")).alias("article")))
-    return (matched.unionByName(others).join(numbered.select("article", "newest_at", F.col("url").alias("newest_url")), "article")
-            .select("snapshot_date", "query", "new_matches", "newest_at", "newest_url"))
+    texts = materialize(with_dense_index(texts.join(numbered.select("url", "article", "snapshot_date"), ["url", "snapshot_date"])
+                                         .select("article", "published_at", "content"), ["article", "published_at", "content"]))
+    dates = np.sort([r[0] for r in numbered.groupBy("snapshot_date").agg(F.min("article")).select("min(article)").collect()])  # one number a day
+
+    tokens = materialize(ix.tokenize(texts).select("doc_id", "token").distinct())
+    # Every text also has the term '', which tells its article to searches that hold without any word, such as ``NOT sport``.
+    postings = (tokens.unionByName(texts.select("doc_id", F.lit("").alias("token"))).join(texts.select("doc_id", "article"), "doc_id")
+                .select(F.col("token").alias("term"), "doc_id", F.col("article").alias("weight")))
+    asked = (searched_words(searches, tokens.select("token").distinct())
+             .unionByName(searches.select("query", F.lit(-1).alias("word_pos"), F.lit("").alias("token")))
+             .join(searches.select("query", "program"), "query").withColumnRenamed("token", "term"))
+    n_texts = texts.count()
+
+    def count(queries: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+        """For each query and date, the number of matching articles and the first; one whose texts may go on in the next block has its own row."""
+        out = []
+        if len(queries) and len(lists):
+            every = lists.loc[lists["term"] == ""].iloc[0]
+            articles = np.empty(len(every["docs"]), np.int64)
+            articles[every["docs"]] = every["weights"]
+            for first, places in blocks.matches(queries, lists, n_texts):
+                found = np.unique(articles[places])
+                edge = (found == articles[0]) | (found == articles[-1])
+                inner = found[~edge]
+                _, starts, sizes = np.unique(np.searchsorted(dates, inner, side="right"), return_index=True, return_counts=True)
+                query = queries["query"].iloc[first]
+                out += [(query, a, n) for a, n in zip(inner[starts].tolist(), sizes.tolist())] + [(query, a, 1) for a in found[edge].tolist()]
+        return pd.DataFrame(out, columns=["query", "article", "n"])
+
+    counted = blocks.meet(asked, postings, n_texts, count, "query string, article bigint, n bigint").distinct()
+    return (counted.join(numbered, "article").groupBy("snapshot_date", "query")
+            .agg(F.sum("n").alias("new_matches"), F.min(F.struct("article", "newest_at", "url")).alias("newest"))
+            .select("snapshot_date", "query", "new_matches", "newest.newest_at", F.col("newest.url").alias("newest_url")))
 
 
 def alert_stream(stream: DataFrame, requests: DataFrame, out: str, checkpoint: str) -> None:
