@@ -224,11 +224,20 @@ def test_many_variants_of_one_template_are_linked(documents):
     label = components(list(texts), links)
     want = {i for i, c in label.items() if i != c}
     got = {r.doc_id for r in paragraphs.repeated_passages(documents(texts)).collect() if r.removed}
-    assert got <= want and len(got) >= 0.9 * len(want)
+    assert got == want
 
 
 def test_bands_reach_the_recall_they_are_tuned_for():
+    """The bands of similar sets always share as many hashes as are asked for, whatever differs."""
+    rng = np.random.default_rng(5)
     for similarity in (0.5, 0.8, 0.95):
-        bands = paragraphs.bands_for(similarity)
-        assert 1 - (1 - similarity ** paragraphs.ROWS) ** bands >= paragraphs.RECALL
+        for _ in range(2000):
+            n, m, both = rng.integers(1, 90), rng.integers(1, 90), rng.integers(1, 90)
+            if both > min(n, m) or both < similarity * (n + m - both):
+                continue
+            values = rng.permutation(1000)
+            a, b = np.sort(values[:n]), np.sort(np.append(values[:both], values[n:n + m - both]))
+            (common_a, size_a), (common_b, size_b) = (paragraphs.band_sizes(np.array(k), similarity) for k in (n, m))
+            assert len(np.intersect1d(a[:size_a], b[:size_b])) >= max(common_a, common_b)
+            assert len(np.intersect1d(a[:size_a - common_a + 1], b[:size_b - common_b + 1]))
     assert paragraphs.repeated_passages.__defaults__ == (50, 5, 0.8)
